@@ -58,11 +58,14 @@ def java_trim(text: Column) -> Column:
     return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _literal_map(aliases: Mapping[str, str]) -> Column:
-    items = []
-    for key, value in aliases.items():
-        items += [F.lit(key), F.lit(value)]
-    return F.create_map(*items)
+    """The alias table as one literal map expression (built in a single call)."""
+    body = ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in aliases.items())
+    return F.expr(f"map({body})")
 
 
 def lookup_alias(text: Column, aliases: Mapping[str, str]) -> Column:

@@ -2,42 +2,58 @@
 
 Nodes are typed (``esn`` or ``vin``) so equal texts of different types stay different nodes.
 Every edge joins one serial number and one VIN.  Each serial number starts labelled with its
-own text; each round gives every VIN the smallest label among its engines and then every
-engine the smallest label among its VINs.  Labels only decrease, and after at most (component
-diameter) rounds every node carries the smallest serial number of its component.
+own text; each round gives every VIN the smallest label among its engines, then every engine
+the smallest label among its VINs and its own, and finally lets every engine jump to its
+label's label (pointer jumping).  Labels are serial numbers of the same component and only
+decrease; at the fixed point engines sharing a VIN agree, so every node carries the smallest
+serial number of its component.  Pointer jumping halves label chains each round, so long
+chains of engine swaps converge in logarithmically many rounds.
 
 Each round is two joins and two grouped minimums over the distinct edge list, so no node's
-neighbourhood is ever gathered into one task.  Labels are checkpointed every round to cut the
-lineage (reliable checkpoints in the shared checkpoint folder, so a lost executor recomputes
-only the current round).
+neighbourhood is ever gathered into one task.  Every round's labels are written to a table in
+the shared work folder and read back: the lineage restarts there, a lost executor costs at
+most the current round, and the convergence test reads the written flags instead of
+recomputing the round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges``: columns ``esn``, ``vin``.  Returns (node_type, node, component)."""
-    e = edges.select("esn", "vin").distinct().checkpoint()
-    labels = e.select("esn").distinct().withColumn("label", F.col("esn")).checkpoint()
-    for _ in range(max_rounds):
-        vin_labels = (e.join(labels, "esn").groupBy("vin").agg(F.min("label").alias("vlabel")))
-        new = (e.join(vin_labels, "vin").groupBy("esn").agg(F.min("vlabel").alias("label")))
-        new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "esn")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+def _propagate(e: DataFrame, labels: DataFrame) -> DataFrame:
+    """One propagation step with pointer jumping; returns (esn, label)."""
+    vin_labels = e.join(labels, "esn").groupBy("vin").agg(F.min("label").alias("vlabel"))
+    pulled = e.join(vin_labels, "vin").groupBy("esn").agg(F.min("vlabel").alias("pulled"))
+    step = labels.join(pulled, "esn").select("esn", F.least("label", "pulled").alias("label"))
+    hop = step.select(F.col("esn").alias("label"), F.col("label").alias("hop"))
+    return step.join(hop, "label", "left").select("esn", F.least("label", F.coalesce("hop", "label")).alias("label"))
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
+    """``edges``: columns ``esn``, ``vin``.  Returns (node_type, node, component).
+
+    One step per round: a step reads its labels twice (pull and pointer jump), so planning
+    several steps together would duplicate the plan at every step."""
+    edges.select("esn", "vin").distinct().write.mode("overwrite").parquet(f"{work_dir}/edges")
+    e = spark.read.parquet(f"{work_dir}/edges")
+    labels = e.select("esn").distinct().withColumn("label", F.col("esn"))
+    for i in range(max_rounds):
+        new = _propagate(e, labels).join(labels.withColumnRenamed("label", "old"), "esn").withColumn(
+            "changed", F.col("label") != F.col("old")).drop("old")
+        path = f"{work_dir}/labels_{i:04d}"
+        new.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.drop("changed")
+        if written.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     vin_labels = e.join(labels, "esn").groupBy("vin").agg(F.min("label").alias("label"))
-    nodes = (labels.select(F.lit("esn").alias("node_type"), F.col("esn").alias("node"), F.col("label").alias("component"))
-             .unionByName(vin_labels.select(F.lit("vin").alias("node_type"), F.col("vin").alias("node"),
-                                            F.col("label").alias("component"))))
-    return nodes
+    return (labels.select(F.lit("esn").alias("node_type"), F.col("esn").alias("node"), F.col("label").alias("component"))
+            .unionByName(vin_labels.select(F.lit("vin").alias("node_type"), F.col("vin").alias("node"),
+                                           F.col("label").alias("component"))))
 
 
 def component_sizes(nodes: DataFrame) -> DataFrame:

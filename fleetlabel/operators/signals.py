@@ -187,14 +187,26 @@ def signal_column(signal: Signal) -> Column:
     return F.try_element_at(F.col(signal.field), F.lit(signal.key))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def signal_expression(signal: Signal, name: str) -> str:
+    """SQL text of one decoded column (a missing map key gives NULL)."""
+    if signal.key is None:
+        return f"{_quoted(signal.field)} AS {_quoted(name)}"
+    return f"try_element_at({_quoted(signal.field)}, '{signal.key}') AS {_quoted(name)}"
+
+
 def decode_signals(raw: DataFrame, signals: Sequence[Signal] = SIGNALS, legacy: bool = False,
                    keep: Sequence[str] = ()) -> DataFrame:
-    """Project raw heartbeats onto decoded signal columns (plus any ``keep`` columns)."""
-    cols = [F.col(c) for c in keep]
-    for s in signals:
-        name = (s.legacy or s.name) if legacy else s.name
-        cols.append(signal_column(s).alias(name))
-    return raw.select(*cols)
+    """Project raw heartbeats onto decoded signal columns (plus any ``keep`` columns).
+
+    The projection is passed as one list of SQL expressions, so building it costs a single
+    call into the JVM however many signals the dictionary holds."""
+    exprs = [_quoted(c) for c in keep]
+    exprs += [signal_expression(s, (s.legacy or s.name) if legacy else s.name) for s in signals]
+    return raw.selectExpr(*exprs)
 
 
 def legacy_signals() -> tuple[Signal, ...]:

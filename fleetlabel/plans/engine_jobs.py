@@ -24,7 +24,7 @@ from fleetlabel.plans.engine_master import (
     join_trim,
     select_trim_snapshot as pick_snapshot,
 )
-from fleetlabel.session import shared_work_dir
+from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
 
 DEFAULT_AS_OF = "2020-09-14"
@@ -263,12 +263,12 @@ def esn_vin_components(spark: SparkSession, root: str) -> DataFrame:
     """Engines and vehicles linked by registrations or heartbeats, grouped into connected
     components labelled by their smallest serial number (engine swaps show up as components
     with several engines or several vehicles)."""
-    shared_work_dir(spark)
+    work = new_run_dir(spark, "esn_vin_components")
     reg = _registry(spark, root).select(F.col("ENGINE_SERIAL_NUM").alias("esn"), F.col("VIN").alias("vin"))
     hb = t.read_table(spark, root, t.HEARTBEATS).select(F.col("h64").alias("esn"), F.col("h44").alias("vin"))
     edges = reg.unionByName(hb).where(
         F.col("esn").isNotNull() & (F.col("esn") != "") & F.col("vin").isNotNull() & (F.col("vin") != ""))
-    return component_sizes(connected_components(edges))
+    return component_sizes(connected_components(spark, edges, work))
 
 
 def fleet_composition(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

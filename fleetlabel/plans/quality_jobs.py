@@ -148,24 +148,44 @@ def _declared() -> list[tuple[str, str]]:
     return [(g, k) for g in SIGNAL_GROUPS for k in declared_keys(g)]
 
 
-def _has_key(group: str, key: str):
-    return F.coalesce(F.map_contains_key(F.col(group), F.lit(key)), F.lit(False))
+def _declared_entries(raw: DataFrame, groups, with_provider: bool, with_value: bool) -> DataFrame:
+    """One row per declared map entry of the given signal groups: (folder_provider?,
+    signal_group, signal_key, value?).  A map holds a key at most once, so counting these rows
+    counts heartbeats holding the key."""
+    parts = []
+    for g in groups:
+        declared = declared_keys(g)
+        cols = (["folder_provider"] if with_provider else [])
+        entries = raw.select(*cols, F.explode(F.col(g)).alias("signal_key", "value"))
+        entries = entries.where(F.col("signal_key").isin(declared))
+        keep = [*cols, F.lit(g).alias("signal_group"), "signal_key"] + (["value"] if with_value else [])
+        parts.append(entries.select(*keep))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _dictionary_rows(df: DataFrame, groups) -> DataFrame:
+    """Each row of ``df`` once per declared key of ``groups`` (signal_group, signal_key)."""
+    keys = F.array(*[F.struct(F.lit(g).alias("signal_group"), F.lit(k).alias("signal_key"))
+                     for g in groups for k in declared_keys(g)])
+    return df.select("*", F.inline(keys))
 
 
 def signal_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per provider and declared signal key: the provider's rows, rows whose map holds the
-    key, and the share.  One pass: a single grouped aggregate with one counter per key."""
+    key, and the share.  Map entries are exploded and counted with partial aggregation, so each
+    task forwards at most (providers x keys) counters."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    keys = _declared()
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count(F.when(_has_key(g, k), F.lit(1))).alias(f"{g}:{k}") for g, k in keys]
-    wide = raw.groupBy("folder_provider").agg(*aggs)
-    long = wide.unpivot(["folder_provider", "rows"], [f"{g}:{k}" for g, k in keys], "signal", "present")
-    return long.select(
-        "folder_provider",
-        F.split_part("signal", F.lit(":"), F.lit(1)).alias("signal_group"),
-        F.split_part("signal", F.lit(":"), F.lit(2)).alias("signal_key"),
-        "rows", "present", (F.col("present") / F.col("rows")).alias("share"))
+    present = (_declared_entries(raw, SIGNAL_GROUPS, with_provider=True, with_value=False)
+               .groupBy("folder_provider", "signal_group", "signal_key").agg(F.count(F.lit(1)).alias("present")))
+    providers = raw.groupBy("folder_provider").agg(F.count(F.lit(1)).alias("rows"))
+    grid = _dictionary_rows(providers, SIGNAL_GROUPS)
+    out = grid.join(present, ["folder_provider", "signal_group", "signal_key"], "left")
+    out = out.withColumn("present", F.coalesce(F.col("present"), F.lit(0)).cast("bigint"))
+    return out.select("folder_provider", "signal_group", "signal_key", "rows", "present",
+                      (F.col("present") / F.col("rows")).alias("share"))
 
 
 def _keys_values_sql() -> str:
@@ -219,23 +239,17 @@ GROUP BY ALL
 def signal_numeric_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per numeric signal key: rows holding it, empty values, plain numbers and other text."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    keys = [(g, k) for g in NUMERIC_GROUPS for k in declared_keys(g)]
-    aggs = []
-    for g, k in keys:
-        v = F.try_element_at(F.col(g), F.lit(k))
-        held = _has_key(g, k)
-        aggs += [
-            F.count(F.when(held, F.lit(1))).alias(f"{g}:{k}:present"),
-            F.count(F.when(held & (v.isNull() | (v == "")), F.lit(1))).alias(f"{g}:{k}:empty"),
-            F.count(F.when(held & v.rlike(PLAIN_NUMBER), F.lit(1))).alias(f"{g}:{k}:numeric"),
-        ]
-    wide = raw.agg(*aggs)
-    triples = F.array(*[F.struct(F.lit(g).alias("signal_group"), F.lit(k).alias("signal_key"),
-                                 F.col(f"`{g}:{k}:present`").alias("present"),
-                                 F.col(f"`{g}:{k}:empty`").alias("empty"),
-                                 F.col(f"`{g}:{k}:numeric`").alias("numeric")) for g, k in keys])
-    long = wide.select(F.inline(triples))
-    return long.withColumn("other", F.col("present") - F.col("empty") - F.col("numeric"))
+    v = F.col("value")
+    stats = (_declared_entries(raw, NUMERIC_GROUPS, with_provider=False, with_value=True)
+             .groupBy("signal_group", "signal_key")
+             .agg(F.count(F.lit(1)).alias("present"),
+                  F.count(F.when(v.isNull() | (v == ""), F.lit(1))).alias("empty"),
+                  F.count(F.when(v.rlike(PLAIN_NUMBER), F.lit(1))).alias("numeric")))
+    keys = _dictionary_rows(spark.range(1), NUMERIC_GROUPS).drop("id")
+    out = keys.join(stats, ["signal_group", "signal_key"], "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("present", "empty", "numeric")]
+    out = out.select("signal_group", "signal_key", *counts)
+    return out.withColumn("other", F.col("present") - F.col("empty") - F.col("numeric"))
 
 
 SIGNAL_NUMERIC_QUALITY_SQL = f"""
