@@ -103,6 +103,11 @@ def normalize_emission(source: Column, aliases: Mapping[str, str] = EMISSION_ALI
     return lookup_alias(source, aliases)
 
 
+def resolve_esn(registry_esn: Column, build_esn: Column) -> Column:
+    """Registry serial number, else the build record's (as text)."""
+    return F.coalesce(registry_esn, build_esn.cast("string"))
+
+
 def resolve_plant(build_plant: Column, registry_plant: Column) -> Column:
     return F.coalesce(build_plant, registry_plant, F.lit(UNKNOWN))
 

@@ -17,7 +17,9 @@ from fleetlabel.functions.terrain import effective_altitude, landscape
 from fleetlabel.operators import grids
 from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.engine_master import engine_identity
+from fleetlabel.plans.labelling import label_by_provider_precision as label_precision
 from fleetlabel.plans.labelling import label_heartbeats
+from fleetlabel.plans.labelling import label_heartbeats_legacy as label_legacy
 from fleetlabel.sources import tables as t
 
 DEFAULT_AS_OF = "2020-09-14"
@@ -150,3 +152,43 @@ FROM (SELECT g.province,
       LEFT JOIN geo_grid g ON h.lat_key = g.lat AND h.lgt_key = g.lgt)
 GROUP BY ALL
 """
+
+
+
+def label_heartbeats_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy 136-column labelled layout; each row's reporting date is the folder day it
+    was delivered in (the legacy daily run stamped its run day)."""
+    return label_legacy(t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
+                        t.read_table(spark, root, t.ROAD_GRID), F.col("folder_day"))
+
+
+def label_by_provider_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy-layout labels where provider ``Cty`` takes its road from the geo grid and every
+    other provider from the 0.0001-degree road grid."""
+    return label_precision(t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
+                           t.read_table(spark, root, t.ROAD_GRID_FINE))
+
+
+def _label_select_sql() -> str:
+    from fleetlabel.operators.signals import SIGNALS
+
+    def col(s):
+        if s.name == "Fuel_TANK_Level":
+            return "replace(h77, '%', '') AS Fuel_TANK_Level"
+        if s.key is None:
+            return f"{s.field} AS {s.name}"
+        return f"{s.field}['{s.key}'] AS {s.name}"
+
+    first, later = SIGNALS[:128], SIGNALS[128:]
+    parts = [col(s) for s in first]
+    parts += ["province", "city", "roadname", "highway_code", "landscape", "climate_zone", "engine_name"]
+    parts += [col(s) for s in later]
+    parts += ["engine_model_group", "report_date"]
+    return ",\n       ".join(parts)
+
+
+LABEL_HEARTBEATS_SQL = f"""
+WITH {q.labelled_rows_cte(DEFAULT_AS_OF)}
+SELECT {_label_select_sql()}
+FROM labelled
+"""

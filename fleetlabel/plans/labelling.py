@@ -14,7 +14,7 @@ splits hot keys such as a depot cell or the busiest engine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlabel.functions.climate import climate_zone
@@ -40,12 +40,14 @@ LEGACY_COLUMNS: tuple[str, ...] = tuple(s.legacy or s.name for s in legacy_signa
 _LABEL_INPUTS = ("province", "city", "roadname", "engine_name", "engine_model_group")
 
 
-def attach_engine(df: DataFrame, engines: DataFrame, esn_col: str = "h64") -> DataFrame:
-    """Left join on the serial number (exact text) adding ``engine_name`` and
-    ``engine_model_group``; every master row of the engine yields a row."""
+def attach_engine(df: DataFrame, engines: DataFrame, esn_col: str = "h64", known_only: bool = False) -> DataFrame:
+    """Join on the serial number (exact text) adding ``engine_name`` and
+    ``engine_model_group``; every master row of the engine yields a row.  Heartbeats of
+    unknown engines keep NULLs, or are dropped with ``known_only``."""
     side = engines.select(F.col("ESN").alias("_e_esn"), F.col("ENGINE_NAME").alias("engine_name"),
                           F.col("engine_model_group"))
-    return df.join(side, F.col(esn_col) == F.col("_e_esn"), "left").drop("_e_esn")
+    how = "inner" if known_only else "left"
+    return df.join(side, F.col(esn_col) == F.col("_e_esn"), how).drop("_e_esn")
 
 
 def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame) -> DataFrame:
@@ -68,21 +70,23 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
     return labelled.select(*LABELLED_COLUMNS)
 
 
-def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, day: str) -> DataFrame:
+def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, day: str | Column) -> DataFrame:
     """The legacy 136-column layout: 128 signals under legacy names, admin area, road,
-    ``region`` (a copy of province), expressway, terrain, climate and a constant reporting day.
+    ``region`` (a copy of province), expressway, terrain, climate and the reporting day of the
+    run (a constant text, or a column of the raw rows such as their folder day).
     The fuel level keeps its ``%`` and no engine is attached."""
-    keyed = grids.with_grid_keys(raw)
+    day_col = day if isinstance(day, Column) else F.lit(day)
+    keyed = grids.with_grid_keys(raw.withColumn("_run_day", day_col))
     located = grids.join_road(grids.join_admin_area(keyed, geo), roads, name="roadName")
     decoded = decode_signals(located, signals=legacy_signals(), legacy=True,
-                             keep=("province", "city", "roadName", "h6", "h58", "h71"))
+                             keep=("province", "city", "roadName", "h6", "h58", "h71", "_run_day"))
     out = decoded.select(
         "*",
         F.col("province").alias("region"),
         grids.highway_code(F.col("roadName")).alias("highway_code"),
         terrain(F.col("h58"), F.try_element_at(F.col("h71"), F.lit("pn7"))).alias("Landscape"),
         climate_zone(F.col("province"), F.col("city"), event_month(F.col("h6"))).alias("Climate_Zone"),
-        F.lit(day).alias("report_date"),
+        F.col("_run_day").cast("string").alias("report_date"),
     )
     return out.select(*LEGACY_COLUMNS)
 

@@ -40,3 +40,17 @@ def scan_heartbeats(spark: SparkSession, root: str, providers: Sequence[str], da
         F.regexp_extract(path, r"/([^/]+)/([0-9]{8})/[^/]*$", 2).alias("folder_day"),
         *[F.col(c) for c in df.columns if c not in ("folder_provider", "folder_day")],
     )
+
+
+def union_providers(frames: Sequence[DataFrame]) -> DataFrame:
+    """All providers' heartbeats as one DataFrame (``UNION ALL`` by column name; a column one
+    provider lacks is NULL for its rows)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def stamp_partition(df: DataFrame, columns: Sequence[str], day: str, name: str = "report_date") -> DataFrame:
+    """Narrow projection of ``columns`` plus a constant partition value ``day``."""
+    return df.select(*[F.col(c) for c in columns], F.lit(day).alias(name))
