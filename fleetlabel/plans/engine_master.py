@@ -38,6 +38,14 @@ def engine_identity(registry: DataFrame, builds: DataFrame, as_of: str | dt.date
     return engine_labels(registry, latest_engine_build(builds, as_of))
 
 
+def write_engine_lookup(spark, engines: DataFrame, path: str) -> DataFrame:
+    """Write the (ESN, ENGINE_NAME, engine_model_group) lookup that labelling joins to and
+    read it back.  Read from files, its size is known to the planner, so the engine join is
+    broadcast when the fleet is small and sort-merged (with skew splitting) when it is not."""
+    engines.select("ESN", "ENGINE_NAME", "engine_model_group").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_engine_master(registry: DataFrame, builds: DataFrame, rule_lines: DataFrame,
                         as_of: str | dt.date) -> DataFrame:
     """The 21-column engine master."""

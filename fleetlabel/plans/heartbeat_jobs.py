@@ -16,7 +16,8 @@ from fleetlabel.functions.geo import highway_code
 from fleetlabel.functions.terrain import effective_altitude, landscape
 from fleetlabel.operators import grids
 from fleetlabel.plans import sql_rules as q
-from fleetlabel.plans.engine_master import engine_identity
+from fleetlabel.plans.engine_master import engine_identity, write_engine_lookup
+from fleetlabel.session import new_run_dir
 from fleetlabel.plans.labelling import label_by_provider_precision as label_precision
 from fleetlabel.plans.labelling import label_heartbeats
 from fleetlabel.plans.labelling import label_heartbeats_legacy as label_legacy
@@ -122,11 +123,18 @@ FROM (SELECT h6 AS Occurrence_Date_Time,
 """
 
 
+def engine_lookup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The engine names and model groups as of ``as_of``, written to the shared work folder
+    and read back (what labelling joins to)."""
+    engines = engine_identity(t.read_table(spark, root, t.ENGINE_REGISTRY),
+                              t.read_table(spark, root, t.ENGINE_BUILD), as_of)
+    return write_engine_lookup(spark, engines, new_run_dir(spark, "engine_lookup"))
+
+
 def labelled_heartbeats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The 150-column labelled heartbeat table (engine master as of ``as_of``)."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    engines = engine_identity(t.read_table(spark, root, t.ENGINE_REGISTRY),
-                              t.read_table(spark, root, t.ENGINE_BUILD), as_of)
+    engines = engine_lookup(spark, root, as_of)
     return label_heartbeats(raw, t.read_table(spark, root, t.GEO_GRID),
                             t.read_table(spark, root, t.ROAD_GRID), engines)
 

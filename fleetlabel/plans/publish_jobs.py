@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fleetlabel.operators.state import merge_state
 from fleetlabel.plans.engine_jobs import DEFAULT_AS_OF, build_engine_master
-from fleetlabel.plans.engine_master import MASTER_COLUMNS, engine_identity
+from fleetlabel.plans.engine_master import MASTER_COLUMNS
+from fleetlabel.plans.heartbeat_jobs import engine_lookup
 from fleetlabel.plans.labelling import label_heartbeats_legacy
 from fleetlabel.plans.runs import run_backfill
 from fleetlabel.session import new_run_dir, unique_table_name
@@ -32,8 +33,7 @@ def run_backfill_day(spark: SparkSession, root: str, day: str = DEFAULT_BACKFILL
     """Backfill one day: label and append each provider's folder independently and report
     each provider's outcome."""
     out = new_run_dir(spark, "labelled_heartbeats")
-    engines = engine_identity(t.read_table(spark, root, t.ENGINE_REGISTRY),
-                              t.read_table(spark, root, t.ENGINE_BUILD), DEFAULT_AS_OF).checkpoint()
+    engines = engine_lookup(spark, root, DEFAULT_AS_OF)
     return run_backfill(spark, t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
                         t.read_table(spark, root, t.ROAD_GRID), engines, day,
                         unique_table_name("labelled_heartbeats"), out)
