@@ -76,3 +76,37 @@ def join_trim(master: DataFrame, snapshot: DataFrame) -> DataFrame:
     side = snapshot.withColumnRenamed("ESN", "_t_esn")
     out = master.join(side, F.col("ESN") == F.col("_t_esn"), "left")
     return out.select(*master.columns, *TRIM_COLUMNS.values())
+
+
+def publish_engine_master(spark, registry: DataFrame, builds: DataFrame, rule_lines: DataFrame,
+                          as_of: str | dt.date, master_table: str, master_path: str | None = None,
+                          mirror=None) -> DataFrame:
+    """Production run of the engine master.
+
+    1. Build the master from the given inputs (typically: the registry read over JDBC in
+       parallel ranges with ``sources.lookups.scan_jdbc``, the build table from the catalog and
+       the rule file read as text lines with ``sources.lookups.scan_vin_rules``).
+    2. Overwrite ``master_table``, matching columns by position (created when absent).
+    3. Mirror: ``mirror(df)`` receives the master *read back from the written table* -- never
+       a recomputation and never the table being refreshed -- e.g. a truncate-then-append JDBC
+       write with ``sinks.tables.refresh_jdbc_table``.
+
+    Returns the written table."""
+    from fleetlabel.sinks.tables import overwrite_table
+
+    master = build_engine_master(registry, builds, rule_lines, as_of)
+    overwrite_table(spark, master, master_table, path=master_path)
+    written = spark.table(master_table)
+    if mirror is not None:
+        mirror(written)
+    return written
+
+
+def read_registry_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None,
+                       partition_column: str | None = None, lower_bound: int | None = None,
+                       upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """The engine registry from the operational database, split into parallel range reads
+    when a numeric partition column and its bounds are given."""
+    from fleetlabel.sources.lookups import scan_jdbc
+
+    return scan_jdbc(spark, url, table, properties, partition_column, lower_bound, upper_bound, num_partitions)
