@@ -114,7 +114,11 @@ def _recognised(attribute: Column) -> Column:
 
 
 def decode_tokens(tokens: DataFrame, rules: DataFrame) -> DataFrame:
-    """Decoded attributes per VIN, one row per VIN that has tokens (missing attributes NULL)."""
+    """Decoded attributes per VIN, one row per VIN that has tokens (missing attributes NULL).
+
+    One pass over the tokens: join the rules on (wmi, position, code); mark rows that need the
+    fallback; join the fallback rows (only) to the position attributes; turn every row into its
+    writes with one generator; keep the last write per attribute."""
     r = rules.select(
         F.col("wmi").alias("r_wmi"), F.col("position").alias("r_position"),
         F.col("code").alias("r_code"), "line_no", "attribute", "value", "upper_value")
@@ -123,39 +127,28 @@ def decode_tokens(tokens: DataFrame, rules: DataFrame) -> DataFrame:
         (F.col("wmi") == F.col("r_wmi")) & (F.col("position") == F.col("r_position"))
         & (F.col("code") == F.col("r_code")),
         "left",
-    )
-    # Write order: token, then rule line (0 when no rule matched).  Computed before any
-    # generator so the struct keeps its field names.
-    matched = matched.withColumn(
-        "ord", F.struct(F.col("token_no"), F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no")))
-
-    # Rule writes: recognised attributes of matching rules.
-    rule_writes = (matched.where(_recognised(F.col("attribute")))
-                   .select("VIN", "ord",
-                           F.inline(_attribute_writes(F.col("attribute"), F.col("value"),
-                                                      F.col("upper_value")))))
-
-    # Fallback triggers: tokens without a match, and matches with an unrecognised attribute.
-    triggers = matched.where(F.col("line_no").isNull() | ~_recognised(F.col("attribute"))).select(
-        "VIN", "wmi", "position", "code", "ord")
+    ).withColumn("fallback", F.col("line_no").isNull() | ~_recognised(F.col("attribute")))
     positions = vin_position_attributes(rules).select(
         F.col("wmi").alias("p_wmi"), F.col("position").alias("p_position"),
         F.col("attribute").alias("p_attribute"))
-    fb = triggers.join(
+    located = matched.join(
         positions,
-        (F.col("wmi") == F.col("p_wmi")) & (F.col("position") == F.col("p_position")),
+        F.col("fallback") & (F.col("wmi") == F.col("p_wmi")) & (F.col("position") == F.col("p_position")),
         "left",
     )
-    # Known position: the raw code goes to every recognised attribute there (both bounds).
-    code_writes = fb.where(F.col("p_attribute").isNotNull()).select(
-        "VIN", "ord", F.inline(_attribute_writes(F.col("p_attribute"), F.col("code"), F.col("code"))))
-    # Unknown position: the maker becomes the token's wmi.
-    maker_writes = fb.where(F.col("p_attribute").isNull()).select(
-        "VIN", "ord", F.lit("VIN_OEM").alias("col"), F.col("wmi").alias("value"))
-
-    writes = rule_writes.unionByName(code_writes).unionByName(maker_writes)
+    # Write order: token, then rule line (0 when no rule matched).  Computed before the
+    # generator so the struct keeps its field names.
+    located = located.withColumn(
+        "ord", F.struct(F.col("token_no"), F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no")))
+    maker = F.array(F.struct(F.lit("VIN_OEM").alias("col"), F.col("wmi").alias("value")))
+    writes = (F.when(~F.col("fallback"),
+                     _attribute_writes(F.col("attribute"), F.col("value"), F.col("upper_value")))
+              .when(F.col("p_attribute").isNotNull(),
+                    _attribute_writes(F.col("p_attribute"), F.col("code"), F.col("code")))
+              .otherwise(maker))
+    exploded = located.select("VIN", "ord", F.inline(writes))
     aggs = [F.max_by(F.col("value"), F.when(F.col("col") == c, F.col("ord"))).alias(c) for c in VIN_COLUMNS]
-    return writes.groupBy("VIN").agg(*aggs)
+    return exploded.groupBy("VIN").agg(*aggs)
 
 
 def decode_vins(vins: DataFrame, rules: DataFrame, vin_col: str = "VIN") -> DataFrame:
