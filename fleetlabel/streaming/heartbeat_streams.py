@@ -52,3 +52,16 @@ def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str) -> None:
              .option("path", out_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def run_label_stream(stream: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame,
+                     out_path: str, checkpoint: str) -> None:
+    """Label heartbeat files as they arrive: the labelling pipeline is stateless, so it runs
+    unchanged on a stream with the grids and the engine lookup as static join sides.  Output
+    is appended exactly once per batch by the file sink."""
+    from fleetlabel.plans.labelling import label_heartbeats
+
+    query = (label_heartbeats(stream, geo, roads, engines).writeStream.outputMode("append")
+             .format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
