@@ -79,6 +79,18 @@ def vin_position_attributes(rules: DataFrame) -> DataFrame:
     return rules.select("wmi", "position", "attribute").distinct()
 
 
+def _token_sql() -> str:
+    """SQL array of the fifteen (token_no, wmi, position, code) structs of column ``VIN``."""
+    wmi = "substring(VIN, 1, 3)"
+    own_year = ", ".join(f"'{m}'" for m in OWN_YEAR_MAKERS)
+    tokens = [f"named_struct('token_no', 1, 'wmi', {wmi}, 'position', '{MAKER_POSITION}', 'code', {wmi})"]
+    for pos in range(4, VIN_LENGTH + 1):
+        token_wmi = wmi if pos != YEAR_POSITION else f"CASE WHEN {wmi} IN ({own_year}) THEN {wmi} ELSE '' END"
+        tokens.append(f"named_struct('token_no', {pos - 2}, 'wmi', {token_wmi}, 'position', '{pos}', "
+                      f"'code', substring(VIN, {pos}, 1))")
+    return "array(" + ", ".join(tokens) + ")"
+
+
 def tokenize_vins(vins: DataFrame, vin_col: str = "VIN") -> DataFrame:
     """Fifteen lookup tokens per distinct VIN of exactly 17 characters.
 
@@ -86,27 +98,18 @@ def tokenize_vins(vins: DataFrame, vin_col: str = "VIN") -> DataFrame:
     4..17, except that the year position uses an empty wmi unless the maker has its own year
     rules."""
     v = vins.select(F.col(vin_col).alias("VIN")).where(F.length("VIN") == VIN_LENGTH).distinct()
-    wmi = F.substring("VIN", 1, 3)
-    tokens = [F.struct(F.lit(1).alias("token_no"), wmi.alias("wmi"),
-                       F.lit(MAKER_POSITION).alias("position"), wmi.alias("code"))]
-    for pos in range(4, VIN_LENGTH + 1):
-        token_wmi = wmi
-        if pos == YEAR_POSITION:
-            token_wmi = F.when(wmi.isin(list(OWN_YEAR_MAKERS)), wmi).otherwise(F.lit(""))
-        tokens.append(F.struct(F.lit(pos - 2).alias("token_no"), token_wmi.alias("wmi"),
-                               F.lit(str(pos)).alias("position"),
-                               F.substring("VIN", pos, 1).alias("code")))
-    return v.select("VIN", F.inline(F.array(*tokens)))
-
-
-def _attribute_writes(attribute: Column, first: Column, second: Column) -> Column:
-    """Array of (column, value) writes for one attribute, empty when unrecognised."""
-    expr = None
+    return v.select("VIN", F.inline(F.expr(_token_sql())))
+
+
+def _attribute_writes(attribute: str, first: str, second: str) -> Column:
+    """Array of (col, value) writes for one attribute (columns named by the arguments), empty
+    when the attribute is unrecognised.  Built as one SQL expression."""
+    whens = []
     for attr, cols in ATTRIBUTE_COLUMNS.items():
         values = [first] if len(cols) == 1 else [first, second]
-        writes = F.array(*[F.struct(F.lit(c).alias("col"), v.alias("value")) for c, v in zip(cols, values)])
-        expr = F.when(attribute == attr, writes) if expr is None else expr.when(attribute == attr, writes)
-    return expr.otherwise(F.array().cast("array<struct<col:string,value:string>>"))
+        structs = ", ".join(f"named_struct('col', '{c}', 'value', {v})" for c, v in zip(cols, values))
+        whens.append(f"WHEN {attribute} = '{attr}' THEN array({structs})")
+    return F.expr("CASE " + " ".join(whens) + " ELSE CAST(array() AS array<struct<col:string,value:string>>) END")
 
 
 def _recognised(attribute: Column) -> Column:
@@ -142,9 +145,8 @@ def decode_tokens(tokens: DataFrame, rules: DataFrame) -> DataFrame:
         "ord", F.struct(F.col("token_no"), F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no")))
     maker = F.array(F.struct(F.lit("VIN_OEM").alias("col"), F.col("wmi").alias("value")))
     writes = (F.when(~F.col("fallback"),
-                     _attribute_writes(F.col("attribute"), F.col("value"), F.col("upper_value")))
-              .when(F.col("p_attribute").isNotNull(),
-                    _attribute_writes(F.col("p_attribute"), F.col("code"), F.col("code")))
+                     _attribute_writes("attribute", "value", "upper_value"))
+              .when(F.col("p_attribute").isNotNull(), _attribute_writes("p_attribute", "code", "code"))
               .otherwise(maker))
     exploded = located.select("VIN", "ord", F.inline(writes))
     aggs = [F.max_by(F.col("value"), F.when(F.col("col") == c, F.col("ord"))).alias(c) for c in VIN_COLUMNS]
