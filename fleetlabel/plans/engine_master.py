@@ -64,8 +64,10 @@ def build_engine_master(registry: DataFrame, builds: DataFrame, rule_lines: Data
 def select_trim_snapshot(trim: DataFrame, run_time: str | dt.datetime) -> DataFrame:
     """Snapshot rows of the day a run uses: the day before when the run (Beijing local time)
     is past 08:59, else the run's own day.  Values are renamed to master column names."""
-    rt = F.lit(run_time if isinstance(run_time, dt.datetime) else dt.datetime.fromisoformat(str(run_time)))
-    day = snapshot_day(rt.cast("timestamp_ntz")).cast("string")
+    text = run_time.isoformat(sep=" ") if isinstance(run_time, dt.datetime) else str(run_time)
+    # A wall-clock literal: parsed as TIMESTAMP_NTZ, so no time zone touches it.
+    rt = F.lit(text).cast("timestamp_ntz")
+    day = snapshot_day(rt).cast("string")
     return trim.where(F.col("date") == day).select(
         "ESN", *[F.col(src).alias(dst) for src, dst in TRIM_COLUMNS.items()])
 

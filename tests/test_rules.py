@@ -78,3 +78,23 @@ def test_report_date_ignores_session_zone(spark, zone):
         assert [tuple(g) for g in got] == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Shanghai"])
+@pytest.mark.parametrize("run_time,day", [("2020-09-14 10:00:00", "2020-09-13"), ("2020-09-14 08:59:00", "2020-09-14"),
+                                          ("2020-09-14 09:00:00", "2020-09-13"), ("2020-09-12 00:00:00", "2020-09-12")])
+def test_snapshot_day_choice(spark, zone, run_time, day):
+    from fleetlabel.plans.engine_master import select_trim_snapshot
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        trim = spark.createDataFrame(
+            [(f"E{d}", d, "p", "t", "l", "h", "c", "r", "s") for d in ("2020-09-12", "2020-09-13", "2020-09-14")],
+            "ESN string, date string, Advertised_Engine_Power string, Peak_Torque string, "
+            "LSI_Breakpoint_Speed string, HSG_Breakpoint_Speed_1 string, Engine_CPL string, "
+            "Rear_Axle_Ratio_Low string, Tire_Size string")
+        got = [r.ESN for r in select_trim_snapshot(trim, run_time).collect()]
+        assert got == [f"E{day}"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
