@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetlabel.plans.labelling import label_heartbeats
-from fleetlabel.sinks.tables import append_orc_table
+from fleetlabel.sinks.tables import append_orc_table, replace_provider_day
 from fleetlabel.sources.heartbeats import PROVIDERS, folder_day
 
 STATUS_SCHEMA = StructType([
@@ -36,8 +36,13 @@ def run_daily(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFra
 def run_backfill(spark: SparkSession, raw: DataFrame, geo: DataFrame, roads: DataFrame,
                  engines: DataFrame, day: str, table: str, path: str,
                  providers: Sequence[str] = PROVIDERS,
-                 writer: Callable[[DataFrame, str, str], None] = append_orc_table) -> DataFrame:
-    """Label ``day`` for each provider independently; returns one status row per provider."""
+                 writer: Callable[[DataFrame, str, str], None] = append_orc_table,
+                 replace: bool = False) -> DataFrame:
+    """Label ``day`` for each provider independently; returns one status row per provider.
+
+    By default each provider's rows are appended, so running a day twice loads it twice.  With
+    ``replace`` the table is partitioned by (provider, folder day) and a rerun replaces exactly
+    that provider's folder day."""
     fd = folder_day(day)
     results = []
     for provider in providers:
@@ -47,7 +52,10 @@ def run_backfill(spark: SparkSession, raw: DataFrame, geo: DataFrame, roads: Dat
                 raise FileNotFoundError(f"no heartbeats delivered for provider {provider} on {fd}")
             observed = Observation(f"backfill_{provider}")
             labelled = label_heartbeats(rows, geo, roads, engines).observe(observed, F.count(F.lit(1)).alias("rows"))
-            writer(labelled, table, path)
+            if replace:
+                replace_provider_day(labelled, table, path, provider, fd)
+            else:
+                writer(labelled, table, path)
             results.append((provider, fd, "succeeded", int(observed.get["rows"]), None))
         except Exception as exc:  # each provider's failure is reported, the others continue
             results.append((provider, fd, "failed", 0, f"{type(exc).__name__}: {exc}"))

@@ -14,6 +14,19 @@ def append_orc_table(df: DataFrame, table: str, path: str) -> None:
     df.write.format("orc").option("path", path).mode("append").saveAsTable(table)
 
 
+def replace_provider_day(df: DataFrame, table: str, path: str, provider: str, folder_day: str,
+                         fmt: str = "orc") -> None:
+    """Idempotent load of one provider's folder day: the rows are written to the table's
+    (provider, folder_day) partition, replacing whatever an earlier run wrote there and leaving
+    every other partition -- including other days' late rows -- untouched."""
+    out = df.withColumn("provider", F.lit(provider)).withColumn("folder_day", F.lit(folder_day))
+    if out.sparkSession.catalog.tableExists(table):
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    else:
+        (out.write.format(fmt).mode("overwrite").partitionBy("provider", "folder_day")
+         .option("path", path).saveAsTable(table))
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet",
                     path: str | None = None) -> None:
     """Replace all rows of ``table``, matching columns by position; create it if absent."""

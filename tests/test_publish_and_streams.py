@@ -131,3 +131,19 @@ def test_label_stream_matches_batch(spark, odd):
     batch = labelled_heartbeats(spark, odd)
     streamed = spark.read.schema(batch.schema).parquet(os.path.join(work, "out"))
     assert normalised_rows(streamed.collect()) == normalised_rows(batch.collect())
+
+
+def test_backfill_replace_is_rerun_safe(spark, odd):
+    from fleetlabel.plans.heartbeat_jobs import engine_lookup
+    from fleetlabel.plans.runs import run_backfill
+
+    base = tempfile.mkdtemp(prefix="backfill-replace-")
+    args = (spark, t.read_table(spark, odd, t.HEARTBEATS), t.read_table(spark, odd, t.GEO_GRID),
+            t.read_table(spark, odd, t.ROAD_GRID), engine_lookup(spark, odd))
+    first = run_backfill(*args, "2020-08-25", "replace_test", os.path.join(base, "t"), replace=True).collect()
+    n1 = spark.table("replace_test").count()
+    run_backfill(*args, "2020-08-25", "replace_test", os.path.join(base, "t"), replace=True)
+    run_backfill(*args, "2020-08-26", "replace_test", os.path.join(base, "t"), replace=True)
+    table = spark.table("replace_test")
+    assert table.where("folder_day = '20200825'").count() == n1 == sum(r.rows_written for r in first)
+    assert table.where("folder_day = '20200826'").count() > 0
