@@ -23,8 +23,9 @@ def replace_provider_day(df: DataFrame, table: str, path: str, provider: str, fo
     if out.sparkSession.catalog.tableExists(table):
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
     else:
-        (out.write.format(fmt).mode("overwrite").partitionBy("provider", "folder_day")
-         .option("path", path).saveAsTable(table))
+        # The overwrite mode is stored with the table, so later inserts replace partitions only.
+        (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("provider", "folder_day").option("path", path).saveAsTable(table))
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet",
