@@ -212,12 +212,18 @@ def decode_vins(spark: SparkSession, root: str) -> DataFrame:
     return decode_vin_attributes(_registry(spark, root), _rules(spark, root))
 
 
+DECODE_VINS_SQL = f"WITH {q.vin_decode_cte()}\nSELECT * FROM decoded_vins"
+
+
 def build_engine_master(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The 21-column engine master, one row per registry row."""
     return assemble_master(_registry(spark, root), _builds(spark, root),
                            t.read_table(spark, root, t.VIN_RULE_LINES), as_of)
 
 
+BUILD_ENGINE_MASTER_SQL = f"WITH {q.engine_master_cte(DEFAULT_AS_OF)}\nSELECT * FROM engine_master"
+
+
 def vin_decode_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per maker code: valid VINs, how often the maker name was replaced by the raw code, and
     how many VINs decode their year, their type and all eleven attributes."""
@@ -234,6 +240,17 @@ def vin_decode_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(full, F.lit(1))).alias("full"))
 
 
+VIN_DECODE_COVERAGE_SQL = f"""
+WITH {q.vin_decode_cte()}
+SELECT substr(VIN, 1, 3) AS wmi, count(DISTINCT VIN) AS vins,
+       count(*) FILTER (WHERE VIN_OEM = substr(VIN, 1, 3)) AS oem_is_wmi,
+       count(*) FILTER (WHERE VIN_BUILD_YEAR <> '') AS year_decoded,
+       count(*) FILTER (WHERE VIN_VECHICLE_TYPE <> '') AS type_decoded,
+       count(*) FILTER (WHERE {" AND ".join(f"{c} <> ''" for c in VIN_COLUMNS)}) AS full
+FROM decoded_vins WHERE length(VIN) = 17 GROUP BY 1
+"""
+
+
 def vin_mismatch_heartbeat_registry(spark: SparkSession, root: str) -> DataFrame:
     """Registered engines whose heartbeats report a VIN that the registry does not hold for
     that engine (pairs are counted before the join, so heartbeats never meet the registry)."""
@@ -295,6 +312,15 @@ FROM trim_snapshot WHERE date = '2020-09-13'
 """
 
 
+ENGINE_MASTER_WITH_TRIM_SQL = f"""
+WITH {q.engine_master_cte(DEFAULT_AS_OF)},
+snapshot AS ({SELECT_TRIM_SNAPSHOT_SQL})
+SELECT m.*, s.AdvertisedEnginePower, s.PeakTorque, s.Low_Idle_Speed, s.High_Idle_Speed, s.CPL_Number,
+       s.Rear_Axle_Ratio, s.Tire_Size
+FROM engine_master m LEFT JOIN snapshot s ON m.ESN = s.ESN
+"""
+
+
 def engine_master_with_trim(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                             run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """The engine master extended with seven calibration values."""

@@ -14,6 +14,7 @@ from fleetlabel.operators.state import merge_state
 from fleetlabel.plans.engine_jobs import DEFAULT_AS_OF, build_engine_master
 from fleetlabel.plans.engine_master import MASTER_COLUMNS
 from fleetlabel.plans.heartbeat_jobs import engine_lookup
+from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.labelling import label_heartbeats_legacy
 from fleetlabel.plans.runs import run_backfill
 from fleetlabel.session import new_run_dir, unique_table_name
@@ -49,6 +50,13 @@ def save_layered_table(spark: SparkSession, root: str, database: str = "fleet_Pr
     return spark.table(name).select(*[normalize_column_name(c) for c in MASTER_COLUMNS])
 
 
+SAVE_LAYERED_TABLE_SQL = (
+    f"WITH {q.engine_master_cte(DEFAULT_AS_OF)}\nSELECT "
+    + ", ".join(f"nullif({c}, '') AS {c}" if c in ("PLANT", "EMISSION_LEVEL") else c for c in MASTER_COLUMNS[:-1])
+    + ", engine_model_group AS ENGINE_MODEL_GROUP FROM engine_master"
+)
+
+
 def normalize_legacy_column_names(spark: SparkSession, root: str) -> DataFrame:
     """The legacy labelled layout's column names with their warehouse-safe forms."""
     layout = label_heartbeats_legacy(t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
@@ -75,6 +83,14 @@ def export_engine_master_csv(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
 
 
+# Read back from CSV, an empty text and a NULL are both empty fields and both read as NULL.
+EXPORT_ENGINE_MASTER_CSV_SQL = (
+    f"WITH {q.engine_master_cte(DEFAULT_AS_OF)}\nSELECT "
+    + ", ".join(f"nullif({c}, '') AS {c}" for c in MASTER_COLUMNS) + " FROM engine_master"
+)
+
+SAVE_BUCKETED_BY_ESN_SQL = "SELECT h64 AS esn, h58 AS altitude, folder_day AS report_date FROM heartbeat_raw"
+
 LATEST_STATE_ORDER = ("last_time", "folder_day", "latitude", "longitude", "speed")
 
 

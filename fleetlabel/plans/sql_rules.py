@@ -107,7 +107,7 @@ latest_build AS (
 ),
 reg_build AS (
     SELECT r.ENGINE_SERIAL_NUM AS ESN, r.TSP, r.VIN, r.ENGINE_MODEL, r.DISPLACEMENT_STANDARD,
-           r.MANUFACTURING_PLANT, r.DISPLACEMENT AS r_disp, r.create_time,
+           r.MANUFACTURING_PLANT, r.DISPLACEMENT AS r_disp, r.create_time AS r_create_time,
            b.ENGINE_PLATFORM, b.EMISSION_LEVEL AS b_emission, b.ENGINE_PLANT, b.DISPLACEMENT AS b_disp,
            b.BUILD_DATE AS b_date
     FROM engine_registry r LEFT JOIN latest_build b ON r.ENGINE_SERIAL_NUM = CAST(b.ESN AS VARCHAR)
@@ -125,7 +125,7 @@ engine_raw AS (
                  (CASE WHEN b_disp = 'X' THEN b_disp ELSE regexp_replace(b_disp, '[a-zA-Z]', '', 'g') END)
              WHEN r_disp = 'ISG' THEN 'X' ELSE r_disp END AS DISPLACEMENT,
         coalesce(CAST(b_date AS VARCHAR), '') AS BUILD_DATE,
-        strftime(create_time, '%Y-%m-%d %H:%M:%S') AS CREATE_TIME
+        strftime(r_create_time, '%Y-%m-%d %H:%M:%S') AS CREATE_TIME
     FROM reg_build
 ),
 engine_named AS (
@@ -161,3 +161,78 @@ labelled AS (
     LEFT JOIN road_grid r ON h.lat_key = r.lat AND h.lgt_key = r.lgt
     LEFT JOIN engine_labels e ON h.h64 = e.ESN
 )"""
+
+
+def vin_decode_cte() -> str:
+    """CTEs ending in ``decoded_vins`` (VIN + 11 attributes, '' when not decoded), one row per
+    distinct registry VIN.  The last write per attribute wins, ordered by token then rule line."""
+    from fleetlabel.operators.vin import ATTRIBUTE_COLUMNS, VIN_COLUMNS
+
+    def writes(attr_col: str, first: str, second: str) -> str:
+        whens = []
+        for attr, cols in ATTRIBUTE_COLUMNS.items():
+            vals = [first] if len(cols) == 1 else [first, second]
+            items = ", ".join(f"{{'col': '{c}', 'value': {v}}}" for c, v in zip(cols, vals))
+            whens.append(f"WHEN {attr_col} = {quote(attr)} THEN [{items}]")
+        return "CASE " + " ".join(whens) + " END"
+
+    recognised = in_list(ATTRIBUTE_COLUMNS)
+    pivot = ",\n       ".join(
+        f"coalesce(max(value) FILTER (WHERE col = '{c}'), '') AS {c}" for c in VIN_COLUMNS)
+    return f"""
+rule_rows AS (
+    SELECT line_no, f[1] AS wmi, f[3] AS position, f[4] AS code, f[5] AS attribute, f[6] AS value, f[7] AS upper_value
+    FROM (SELECT line_no, string_split(line, ',') AS f FROM vin_rule_lines WHERE line <> '')
+    WHERE len(f) >= 7
+),
+position_attrs AS (SELECT DISTINCT wmi, position, attribute FROM rule_rows),
+vin_tokens AS (
+    SELECT VIN, token_no,
+           CASE WHEN token_no = 1 THEN substr(VIN, 1, 3)
+                WHEN token_no + 2 = 10 AND substr(VIN, 1, 3) NOT IN ('LGA', 'LRD', 'LJ1') THEN ''
+                ELSE substr(VIN, 1, 3) END AS wmi,
+           CASE WHEN token_no = 1 THEN '123' ELSE CAST(token_no + 2 AS VARCHAR) END AS position,
+           CASE WHEN token_no = 1 THEN substr(VIN, 1, 3) ELSE substr(VIN, token_no + 2, 1) END AS code
+    FROM (SELECT DISTINCT VIN FROM engine_registry WHERE length(VIN) = 17), range(1, 16) r(token_no)
+),
+token_matches AS (
+    SELECT t.*, r.line_no, r.attribute, r.value, r.upper_value,
+           r.line_no IS NULL OR r.attribute NOT IN {recognised} AS fallback
+    FROM vin_tokens t LEFT JOIN rule_rows r ON t.wmi = r.wmi AND t.position = r.position AND t.code = r.code
+),
+vin_writes AS (
+    SELECT VIN, token_no, coalesce(line_no, 0) AS line_no, unnest({writes('attribute', 'value', 'upper_value')}) AS w
+    FROM token_matches WHERE NOT fallback
+    UNION ALL
+    SELECT m.VIN, m.token_no, coalesce(m.line_no, 0), unnest({writes('p.attribute', 'm.code', 'm.code')})
+    FROM token_matches m JOIN position_attrs p ON m.fallback AND p.wmi = m.wmi AND p.position = m.position
+    UNION ALL
+    SELECT VIN, token_no, coalesce(line_no, 0), {{'col': 'VIN_OEM', 'value': wmi}}
+    FROM token_matches m
+    WHERE fallback AND NOT EXISTS (SELECT 1 FROM position_attrs p WHERE p.wmi = m.wmi AND p.position = m.position)
+),
+last_writes AS (
+    SELECT VIN, w.col AS col, w.value AS value FROM (
+        SELECT *, row_number() OVER (PARTITION BY VIN, w.col ORDER BY token_no DESC, line_no DESC) AS rn
+        FROM vin_writes WHERE w IS NOT NULL)
+    WHERE rn = 1
+),
+decoded_vins AS (
+    SELECT v.VIN,
+       {pivot}
+    FROM (SELECT DISTINCT VIN FROM engine_registry) v LEFT JOIN last_writes w ON v.VIN = w.VIN
+    GROUP BY v.VIN
+)"""
+
+
+def engine_master_cte(as_of: str) -> str:
+    """CTEs ending in ``engine_master`` (the 21 master columns, one row per registry row)."""
+    from fleetlabel.operators.vin import VIN_COLUMNS
+
+    vin_cols = ", ".join(f"coalesce(d.{c}, '') AS {c}" for c in VIN_COLUMNS)
+    return engine_labels_cte(as_of) + "," + vin_decode_cte() + f""",
+engine_master AS (
+    SELECT e.ESN, e.TSP, e.PLATFORM, e.EMISSION_LEVEL, e.PLANT, e.DISPLACEMENT, e.ENGINE_NAME, e.BUILD_DATE,
+           e.CREATE_TIME, {vin_cols}, e.engine_model_group
+    FROM engine_labels e LEFT JOIN decoded_vins d ON e.VIN = d.VIN
+)"""

@@ -29,10 +29,11 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    # Tagged, so that a time never compares equal to its text.
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat(sep=" ")
-    if isinstance(v, (dt.date,)):
-        return v.isoformat()
+        return ("timestamp", v.replace(tzinfo=None).isoformat(sep=" "))
+    if isinstance(v, dt.date):
+        return ("date", v.isoformat())
     if hasattr(v, "asDict"):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):

@@ -75,3 +75,18 @@ def test_components_match_union_find(spark, request, which):
     root = request.getfixturevalue(which)
     got = {tuple(r) for r in J.esn_vin_components(spark, root).collect()}
     assert got == _components_brute_force(root)
+
+
+SQL_CASES = [
+    (J.decode_vins, J.DECODE_VINS_SQL),
+    (J.build_engine_master, J.BUILD_ENGINE_MASTER_SQL),
+    (J.vin_decode_coverage, J.VIN_DECODE_COVERAGE_SQL),
+    (J.engine_master_with_trim, J.ENGINE_MASTER_WITH_TRIM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_master_matches_reference_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)

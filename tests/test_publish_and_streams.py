@@ -147,3 +147,12 @@ def test_backfill_replace_is_rerun_safe(spark, odd):
     table = spark.table("replace_test")
     assert table.where("folder_day = '20200825'").count() == n1 == sum(r.rows_written for r in first)
     assert table.where("folder_day = '20200826'").count() > 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (P.export_engine_master_csv, P.EXPORT_ENGINE_MASTER_CSV_SQL),
+    (P.save_layered_table, P.SAVE_LAYERED_TABLE_SQL),
+    (P.save_bucketed_by_esn, P.SAVE_BUCKETED_BY_ESN_SQL),
+], ids=["export_engine_master_csv", "save_layered_table", "save_bucketed_by_esn"])
+def test_written_tables_match_reference_sql(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
