@@ -288,6 +288,31 @@ def esn_vin_components(spark: SparkSession, root: str) -> DataFrame:
     return component_sizes(connected_components(spark, edges, work))
 
 
+ESN_VIN_COMPONENTS_SQL = """
+WITH RECURSIVE edges AS (
+    SELECT DISTINCT esn, vin FROM (
+        SELECT ENGINE_SERIAL_NUM AS esn, VIN AS vin FROM engine_registry
+        UNION ALL SELECT h64, h44 FROM heartbeat_raw)
+    WHERE esn <> '' AND vin <> ''
+),
+reach(esn, other) AS (
+    SELECT DISTINCT esn, esn FROM edges
+    UNION
+    SELECT r.esn, e2.esn FROM reach r JOIN edges e1 ON e1.esn = r.other JOIN edges e2 ON e2.vin = e1.vin
+),
+esn_component AS (SELECT esn, min(other) AS component FROM reach GROUP BY esn),
+nodes AS (
+    SELECT 'esn' AS node_type, esn AS node, component FROM esn_component
+    UNION ALL
+    SELECT 'vin', e.vin, min(c.component) FROM edges e JOIN esn_component c ON e.esn = c.esn GROUP BY e.vin
+)
+SELECT n.node_type, n.node, n.component, s.esns, s.vins
+FROM nodes n JOIN (SELECT component, count(*) FILTER (WHERE node_type = 'esn') AS esns,
+                          count(*) FILTER (WHERE node_type = 'vin') AS vins
+                   FROM nodes GROUP BY component) s ON n.component = s.component
+"""
+
+
 def fleet_composition(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Registered fleet by engine name, model group and plant: engines and master rows."""
     return _labels(spark, root, as_of).groupBy("ENGINE_NAME", "engine_model_group", "PLANT").agg(

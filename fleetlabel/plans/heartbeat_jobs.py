@@ -200,3 +200,40 @@ WITH {q.labelled_rows_cte(DEFAULT_AS_OF)}
 SELECT {_label_select_sql()}
 FROM labelled
 """
+
+
+def _legacy_select_sql(road: str) -> str:
+    from fleetlabel.operators.signals import legacy_signals
+
+    def col(s):
+        name = '"' + (s.legacy or s.name).replace('"', '""') + '"'
+        return f"h.{s.field} AS {name}" if s.key is None else f"h.{s.field}['{s.key}'] AS {name}"
+
+    parts = [col(s) for s in legacy_signals()]
+    parts += ["g.province", "g.city", f"{road} AS roadName", "g.province AS region",
+              f"{q.highway_code(road)} AS highway_code",
+              f"{q.landscape(q.altitude_m('h.h58', "h.h71['pn7']"))} AS Landscape",
+              f"{q.climate_zone('g.province', 'g.city', q.event_month('h.h6'))} AS Climate_Zone"]
+    return ",\n       ".join(parts)
+
+
+_KEYS_3_AND_4 = f"""SELECT *, {q.key3('h56')} AS lat_key, {q.key3('h57')} AS lgt_key,
+             regexp_extract(h56, '([0-9]*.[0-9]{{4}})', 1) AS lat_key4,
+             regexp_extract(h57, '([0-9]*.[0-9]{{4}})', 1) AS lgt_key4
+      FROM heartbeat_raw"""
+
+LABEL_HEARTBEATS_LEGACY_SQL = f"""
+SELECT {_legacy_select_sql('r.roadName')},
+       h.folder_day AS report_date
+FROM ({_KEYS_3_AND_4}) h
+LEFT JOIN geo_grid g ON h.lat_key = g.lat AND h.lgt_key = g.lgt
+LEFT JOIN road_grid r ON h.lat_key = r.lat AND h.lgt_key = r.lgt
+"""
+
+LABEL_BY_PROVIDER_PRECISION_SQL = f"""
+SELECT {_legacy_select_sql("CASE WHEN h.folder_provider = 'Cty' THEN g.roadName ELSE f.roadname END")},
+       {q.event_month('h.h6')} AS month
+FROM ({_KEYS_3_AND_4}) h
+LEFT JOIN geo_grid g ON h.lat_key = g.lat AND h.lgt_key = g.lgt
+LEFT JOIN road_grid_fine f ON h.folder_provider <> 'Cty' AND h.lat_key4 = f.lat AND h.lgt_key4 = f.lgt
+"""

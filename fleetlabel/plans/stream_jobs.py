@@ -33,3 +33,16 @@ STREAM_DAILY_COUNTS_BY_PROVIDER_SQL = """
 SELECT folder_provider, strftime(h6 + INTERVAL 8 HOUR, '%Y%m%d') AS report_date, count(*) AS heartbeats
 FROM heartbeat_raw GROUP BY ALL
 """
+
+
+# Each distinct message once: rows are the same when all columns are equal, maps compared as
+# sets of entries.
+STREAM_DEDUPE_HEARTBEATS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY folder_provider, folder_day, h5, h6, h30, h43, h44, h53, h54, h55, h56, h57, h58, h59, h60,
+                     h62, h63, h64, list_sort(map_entries(h70)), list_sort(map_entries(h71)),
+                     list_sort(map_entries(h72)), h73, h74, h75, h76, h77, h78, h79, h80, h151) AS rn
+    FROM heartbeat_raw)
+WHERE rn = 1
+"""

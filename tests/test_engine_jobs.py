@@ -90,3 +90,7 @@ SQL_CASES = [
 def test_master_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_components_match_reference_sql(spark, odd):
+    assert_same(J.esn_vin_components(spark, odd), odd, J.ESN_VIN_COMPONENTS_SQL)

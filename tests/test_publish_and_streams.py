@@ -156,3 +156,7 @@ def test_backfill_replace_is_rerun_safe(spark, odd):
 ], ids=["export_engine_master_csv", "save_layered_table", "save_bucketed_by_esn"])
 def test_written_tables_match_reference_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_stream_dedupe_matches_reference_sql(spark, odd):
+    assert_same(S.stream_dedupe_heartbeats(spark, odd), odd, S.STREAM_DEDUPE_HEARTBEATS_SQL)

@@ -115,3 +115,10 @@ def test_run_daily_single_write_and_sinks(spark, sf001):
     insert_partitioned(spark.createDataFrame([("e2", "20200826")], "esn string, report_date string"), "part_test")
     assert sorted(tuple(r) for r in spark.table("part_test").collect()) == [("e1", "20200825"), ("e2", "20200826")]
     assert want.count() >= n
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_legacy_layouts_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(H.label_heartbeats_legacy(spark, root), root, H.LABEL_HEARTBEATS_LEGACY_SQL)
+    assert_same(H.label_by_provider_precision(spark, root), root, H.LABEL_BY_PROVIDER_PRECISION_SQL)
