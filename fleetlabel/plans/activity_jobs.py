@@ -319,3 +319,24 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
         "esn", F.col("location_rank").cast("int").alias("location_rank"),
         (F.col("cell_lat") * cell_degrees).alias("cell_lat"), (F.col("cell_lgt") * cell_degrees).alias("cell_lgt"),
         "center_lat", "center_lgt", "stops", "days", "first_stop", "last_stop")
+
+
+STOP_LOCATION_CLUSTERS_SQL = f"""
+WITH stops AS (
+    SELECT h64 AS esn, h6, {q.plain_number('h56')} AS lat, {q.plain_number('h57')} AS lgt,
+           {q.plain_number('h63')} AS speed, {q.report_date('h6')} AS report_date
+    FROM heartbeat_raw WHERE h64 <> '' AND h6 IS NOT NULL
+),
+sites AS (
+    SELECT esn, floor(lat / 0.005) AS cell_lat, floor(lgt / 0.005) AS cell_lgt, count(*) AS stops,
+           count(DISTINCT report_date) AS days, min(h6) AS first_stop, max(h6) AS last_stop,
+           avg(lat) AS center_lat, avg(lgt) AS center_lgt
+    FROM stops
+    WHERE speed <= 1.0 AND lat BETWEEN 0 AND 90 AND lgt BETWEEN 0 AND 180 AND NOT (lat = 0 AND lgt = 0)
+    GROUP BY ALL
+)
+SELECT esn, CAST(row_number() OVER (PARTITION BY esn ORDER BY stops DESC, cell_lat, cell_lgt) AS INTEGER) AS location_rank,
+       cell_lat * 0.005 AS cell_lat, cell_lgt * 0.005 AS cell_lgt, center_lat, center_lgt, stops, days,
+       first_stop, last_stop
+FROM sites WHERE days >= 2
+"""

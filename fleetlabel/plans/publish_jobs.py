@@ -65,6 +65,19 @@ def normalize_legacy_column_names(spark: SparkSession, root: str) -> DataFrame:
     return names.withColumn("normalized", normalized_name_column(F.col("name")))
 
 
+def _legacy_names_values() -> str:
+    from fleetlabel.plans.labelling import LEGACY_COLUMNS
+
+    return ", ".join(f"({i + 1}, {q.quote(n)})" for i, n in enumerate(LEGACY_COLUMNS))
+
+
+NORMALIZE_LEGACY_COLUMN_NAMES_SQL = f"""
+SELECT CAST(position AS INTEGER) AS position, name,
+       upper(regexp_replace(regexp_replace(name, '[()|/\\\\]', '', 'g'), '[ \\-]', '_', 'g')) AS normalized
+FROM (VALUES {_legacy_names_values()}) v(position, name)
+"""
+
+
 def save_bucketed_by_esn(spark: SparkSession, root: str, buckets: int = 3) -> DataFrame:
     """Write (esn, altitude, report_date = folder day) partitioned by day and bucketed by
     engine, and return the table's rows."""

@@ -66,3 +66,9 @@ def test_stop_locations_are_recurring(spark, sf001):
     out = J.stop_location_clusters(spark, sf001)
     assert out.where(F.col("days") < 2).count() == 0
     assert out.groupBy("esn", "location_rank").count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_stop_locations_match_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(J.stop_location_clusters(spark, root), root, J.STOP_LOCATION_CLUSTERS_SQL)

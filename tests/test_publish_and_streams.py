@@ -160,3 +160,7 @@ def test_written_tables_match_reference_sql(spark, odd, job, sql):
 
 def test_stream_dedupe_matches_reference_sql(spark, odd):
     assert_same(S.stream_dedupe_heartbeats(spark, odd), odd, S.STREAM_DEDUPE_HEARTBEATS_SQL)
+
+
+def test_legacy_names_match_reference_sql(spark, sf001):
+    assert_same(P.normalize_legacy_column_names(spark, sf001), sf001, P.NORMALIZE_LEGACY_COLUMN_NAMES_SQL)
