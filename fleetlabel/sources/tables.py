@@ -31,3 +31,4 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog."""
     return spark.table(name)
+
