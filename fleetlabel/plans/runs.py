@@ -8,7 +8,9 @@ so one provider's missing folder never hides or blocks the others.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,13 @@ STATUS_SCHEMA = StructType([
 ])
 
 
+def beijing_yesterday(as_of_utc: dt.datetime) -> str:
+    """The Beijing calendar day before ``as_of_utc`` (a UTC wall time), as ``yyyy-MM-dd``:
+    the day a daily run started at ``as_of_utc`` labels."""
+    local = as_of_utc.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("Asia/Shanghai"))
+    return (local.date() - dt.timedelta(days=1)).isoformat()
+
+
 def run_daily(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame, day: str,
               table: str, path: str, providers: Sequence[str] = PROVIDERS) -> None:
     """Label ``day`` (``yyyy-MM-dd``) for all ``providers`` and append it in one write."""

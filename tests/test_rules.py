@@ -98,3 +98,11 @@ def test_snapshot_day_choice(spark, zone, run_time, day):
         assert got == [f"E{day}"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_beijing_yesterday():
+    from fleetlabel.plans.runs import beijing_yesterday
+
+    assert beijing_yesterday(dt.datetime(2020, 8, 25, 15, 59, 59)) == "2020-08-24"
+    assert beijing_yesterday(dt.datetime(2020, 8, 25, 16, 0, 0)) == "2020-08-25"
+    assert beijing_yesterday(dt.datetime(2020, 1, 1, 0, 0, 0)) == "2019-12-31"
