@@ -53,6 +53,11 @@ EXCLUDED_MODEL_GROUPS: tuple[str, ...] = (
 )
 
 
+def has_text(value: Column) -> Column:
+    """True when the value is present and not the empty string (e.g. a usable serial number)."""
+    return value.isNotNull() & (value != "")
+
+
 def java_trim(text: Column) -> Column:
     """Strip leading and trailing characters up to U+0020 (tabs and control characters too)."""
     return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlabel.functions.climate import climate_zone
-from fleetlabel.functions.dates import event_month, report_date, report_day, week_start
+from fleetlabel.functions.dates import report_date, report_day, week_start
 from fleetlabel.functions.geo import highway_code
 from fleetlabel.functions.numbers import plain_number
+from fleetlabel.functions.engines import has_text
 from fleetlabel.operators import grids
 from fleetlabel.operators.ranking import top_k_per_group, top_k_with_ties
 from fleetlabel.operators.trips import segment_trips, summarize_trips
@@ -24,9 +24,6 @@ from fleetlabel.plans.heartbeat_jobs import DEFAULT_AS_OF, labelled_heartbeats
 from fleetlabel.sources import tables as t
 
 
-def _valid_esn(col: str = "h64"):
-    return F.col(col).isNotNull() & (F.col(col) != "")
-
 
 def _admin_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = t.read_table(spark, root, t.HEARTBEATS)
@@ -38,7 +35,7 @@ def daily_active_engines_by_province(spark: SparkSession, root: str) -> DataFram
     rows = _admin_rows(spark, root).withColumn("report_date", report_date(F.col("h6")))
     return (rows.where(F.col("report_date").isNotNull())
             .groupBy("report_date", "province")
-            .agg(F.count_distinct(F.when(_valid_esn(), F.col("h64"))).alias("engines"),
+            .agg(F.count_distinct(F.when(has_text(F.col("h64")), F.col("h64"))).alias("engines"),
                  F.count(F.lit(1)).alias("heartbeats")))
 
 
@@ -59,7 +56,7 @@ def approx_daily_active_engines_by_province(spark: SparkSession, root: str,
     rows = _admin_rows(spark, root).withColumn("report_date", report_date(F.col("h6")))
     return (rows.where(F.col("report_date").isNotNull())
             .groupBy("report_date", "province")
-            .agg(F.approx_count_distinct(F.when(_valid_esn(), F.col("h64")), relative_sd)
+            .agg(F.approx_count_distinct(F.when(has_text(F.col("h64")), F.col("h64")), relative_sd)
                  .cast("double").alias("engines_estimate"),
                  F.count(F.lit(1)).alias("heartbeats")))
 
@@ -73,7 +70,7 @@ def highway_daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     return (rows.where((F.col("highway_code") != "Others") & F.col("report_date").isNotNull())
             .groupBy("report_date", "highway_code")
             .agg(F.count(F.lit(1)).alias("heartbeats"),
-                 F.count_distinct(F.when(_valid_esn(), F.col("h64"))).alias("engines")))
+                 F.count_distinct(F.when(has_text(F.col("h64")), F.col("h64"))).alias("engines")))
 
 
 HIGHWAY_DAILY_TRAFFIC_SQL = f"""
@@ -90,7 +87,7 @@ def engine_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per engine and reporting date: heartbeats, first and last event time, distance driven
     and fuel used (max - min of the cumulative odometer and fuel counters)."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    rows = raw.where(_valid_esn() & F.col("h6").isNotNull()).select(
+    rows = raw.where(has_text(F.col("h64")) & F.col("h6").isNotNull()).select(
         F.col("h64").alias("esn"), F.col("h6"), report_date(F.col("h6")).alias("report_date"),
         plain_number(F.try_element_at(F.col("h72"), F.lit("pi15"))).alias("km"),
         plain_number(F.try_element_at(F.col("h71"), F.lit("pn14"))).alias("fuel"))
@@ -132,7 +129,7 @@ FROM (SELECT engine_model_group, landscape, count(*) AS heartbeats FROM labelled
 def climate_exposure_by_engine(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per engine and climate zone: distinct reporting days and heartbeats."""
     rows = labelled_heartbeats(spark, root, as_of).where(
-        _valid_esn("Engine_Serial_Number") & F.col("report_date").isNotNull())
+        has_text(F.col("Engine_Serial_Number")) & F.col("report_date").isNotNull())
     return (rows.groupBy(F.col("Engine_Serial_Number").alias("esn"), "climate_zone")
             .agg(F.count_distinct("report_date").alias("days"), F.count(F.lit(1)).alias("heartbeats")))
 
@@ -180,7 +177,7 @@ def approx_speed_quantiles_by_model_group(spark: SparkSession, root: str, as_of:
 
 def top_engines_per_province(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Per province, the k engines with the most heartbeats (ties by serial number)."""
-    rows = _admin_rows(spark, root).where(F.col("province").isNotNull() & _valid_esn())
+    rows = _admin_rows(spark, root).where(F.col("province").isNotNull() & has_text(F.col("h64")))
     counts = rows.groupBy("province", F.col("h64").alias("esn")).agg(F.count(F.lit(1)).alias("heartbeats"))
     ranked = top_k_per_group(counts, ["province"], [F.col("heartbeats").desc(), F.col("esn")], k)
     return ranked.select("province", F.col("rank").cast("int").alias("rank"), "esn", "heartbeats")
@@ -201,7 +198,7 @@ WHERE rank <= 10
 def engine_home_province(spark: SparkSession, root: str) -> DataFrame:
     """Each engine's home province: where it sent most heartbeats (ties by province), with
     that province's share of the engine's located heartbeats."""
-    rows = _admin_rows(spark, root).where(F.col("province").isNotNull() & _valid_esn())
+    rows = _admin_rows(spark, root).where(F.col("province").isNotNull() & has_text(F.col("h64")))
     counts = rows.groupBy(F.col("h64").alias("esn"), "province").agg(F.count(F.lit(1)).alias("heartbeats"))
     counts = counts.withColumn("total", F.sum("heartbeats").over(Window.partitionBy("esn")))
     best = top_k_per_group(counts, ["esn"], [F.col("heartbeats").desc(), F.col("province")], 1)
@@ -224,7 +221,7 @@ WHERE rn = 1
 def weekly_engine_activity(spark: SparkSession, root: str) -> DataFrame:
     """Heartbeats and active days per engine in Monday-to-Sunday weeks of reporting date."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    rows = raw.where(_valid_esn() & F.col("h6").isNotNull()).select(
+    rows = raw.where(has_text(F.col("h64")) & F.col("h6").isNotNull()).select(
         F.col("h64").alias("esn"), report_day(F.col("h6")).alias("day"))
     weekly = rows.groupBy("esn", week_start(F.col("day")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("heartbeats"), F.count_distinct("day").cast("int").alias("active_days"))
@@ -245,7 +242,7 @@ GROUP BY esn, week_start
 def engine_trips(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     """Trips per engine: runs of distinct event times with no gap over ``gap_minutes``."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    points = raw.where(_valid_esn() & F.col("h6").isNotNull()).select(F.col("h64").alias("esn"), "h6")
+    points = raw.where(has_text(F.col("h64")) & F.col("h6").isNotNull()).select(F.col("h64").alias("esn"), "h6")
     trips = summarize_trips(segment_trips(points, "esn", "h6", gap_minutes), "esn", "h6")
     return trips.select("esn", "trip_no", "start_time", "end_time", "points")
 
@@ -273,7 +270,7 @@ def active_fault_daily_counts(spark: SparkSession, root: str) -> DataFrame:
             f["spn"].alias("spn"), f["fmi"].alias("fmi"))))).alias("fault"))
     return (codes.groupBy("report_date", F.col("fault.spn").alias("spn"), F.col("fault.fmi").alias("fmi"))
             .agg(F.count(F.lit(1)).alias("heartbeats"),
-                 F.count_distinct(F.when(_valid_esn(), F.col("h64"))).alias("engines")))
+                 F.count_distinct(F.when(has_text(F.col("h64")), F.col("h64"))).alias("engines")))
 
 
 ACTIVE_FAULT_DAILY_COUNTS_SQL = f"""
@@ -301,7 +298,7 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
     lat = plain_number(F.col("h56"))
     lgt = plain_number(F.col("h57"))
     speed = plain_number(F.col("h63"))
-    stops = raw.where(_valid_esn() & F.col("h6").isNotNull()).select(
+    stops = raw.where(has_text(F.col("h64")) & F.col("h6").isNotNull()).select(
         F.col("h64").alias("esn"), "h6", lat.alias("lat"), lgt.alias("lgt"), speed.alias("speed"),
         report_date(F.col("h6")).alias("report_date"),
     ).where((F.col("speed") <= max_speed_kmh) & F.col("lat").between(0.0, 90.0)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlabel.functions.dates import folder_day_date, report_day
 from fleetlabel.functions.numbers import PLAIN_NUMBER
+from fleetlabel.functions.engines import has_text
 from fleetlabel.operators import grids
 from fleetlabel.operators.identity import duplicate_counts
 from fleetlabel.operators.sampling import read_with_positions, sample_per_group
@@ -24,9 +25,6 @@ from fleetlabel.sources import tables as t
 FOLDER = ("folder_provider", "folder_day")
 
 
-def _valid_esn(col: str = "h64"):
-    return F.col(col).isNotNull() & (F.col(col) != "")
-
 
 def grid_key_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per provider folder day: heartbeats, rows with usable grid keys, and rows whose keys
@@ -127,10 +125,10 @@ def unknown_engine_heartbeats(spark: SparkSession, root: str) -> DataFrame:
     registered = (t.read_table(spark, root, t.ENGINE_REGISTRY)
                   .select(F.col("ENGINE_SERIAL_NUM").alias("_r_esn")).distinct())
     flagged = per_engine.join(registered, F.col("h64") == F.col("_r_esn"), "left")
-    unregistered = _valid_esn() & F.col("_r_esn").isNull()
+    unregistered = has_text(F.col("h64")) & F.col("_r_esn").isNull()
     return flagged.groupBy("folder_provider").agg(
         F.sum("n").alias("heartbeats"),
-        F.sum(F.when(~_valid_esn() | F.col("h64").isNull(), F.col("n")).otherwise(0)).alias("missing_esn"),
+        F.sum(F.when(~has_text(F.col("h64")), F.col("n")).otherwise(0)).alias("missing_esn"),
         F.sum(F.when(unregistered, F.col("n")).otherwise(0)).alias("unregistered"),
         F.count(F.when(unregistered, F.lit(1))).alias("unregistered_esns"))
 
@@ -274,7 +272,7 @@ def provider_day_inventory(spark: SparkSession, root: str) -> DataFrame:
     raw = t.read_table(spark, root, t.HEARTBEATS)
     return raw.groupBy(*FOLDER).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.when(_valid_esn(), F.col("h64"))).alias("esns"),
+        F.count_distinct(F.when(has_text(F.col("h64")), F.col("h64"))).alias("esns"),
         F.count(F.when(F.col("h6").isNull(), F.lit(1))).alias("null_times"),
         F.min("h6").alias("min_time"), F.max("h6").alias("max_time"))
 

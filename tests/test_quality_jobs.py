@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlabel.plans import quality_jobs as J
 from fleetlabel.sources import tables as t

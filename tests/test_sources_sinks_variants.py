@@ -4,7 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlabel.operators.signals import SIGNALS
 from fleetlabel.plans import heartbeat_jobs as H
 from fleetlabel.plans.engine_master import engine_identity
 from fleetlabel.plans.labelling import LABELLED_COLUMNS, LEGACY_COLUMNS
