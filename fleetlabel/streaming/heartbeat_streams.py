@@ -7,7 +7,8 @@
 * ``dedupe``: each distinct message once.  De-duplication is keyed on the 128-bit row
   fingerprint (see ``fleetlabel.operators.identity``), so the state per message is two longs;
   copies arriving in any later batch are dropped.  Output is appended by the file sink, which
-  commits exactly once per batch through the checkpoint.
+  commits exactly once per batch through the checkpoint.  An optional retention bounds the
+  state for very long-running streams.
 """
 
 from __future__ import annotations
@@ -32,8 +33,19 @@ def daily_counts(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("heartbeats"))
 
 
-def dedupe(stream: DataFrame) -> DataFrame:
-    return with_fingerprint(stream).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+def dedupe(stream: DataFrame, retention: str | None = None) -> DataFrame:
+    """Drop repeated messages.
+
+    With ``retention`` unset, every copy is dropped however late it arrives, and the state
+    holds one fingerprint per distinct message forever.  With ``retention`` (e.g.
+    ``"7 days"``) a fingerprint is kept only that long after it was first seen, measured on
+    ingestion time, so the state stays bounded.  Late events are never dropped either way,
+    but a copy arriving more than ``retention`` after its original is emitted again."""
+    keyed = with_fingerprint(stream)
+    if retention is None:
+        return keyed.dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+    keyed = keyed.withColumn("_ingested", F.current_timestamp()).withWatermark("_ingested", retention)
+    return keyed.dropDuplicatesWithinWatermark(list(FINGERPRINT)).drop(*FINGERPRINT, "_ingested")
 
 
 def run_daily_counts(stream: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -46,9 +58,9 @@ def run_daily_counts(stream: DataFrame, table_path: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
-def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str, retention: str | None = None) -> None:
     """Run the de-duplicating stream until all available input is processed."""
-    query = (dedupe(stream).writeStream.outputMode("append").format("parquet")
+    query = (dedupe(stream, retention).writeStream.outputMode("append").format("parquet")
              .option("path", out_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -164,3 +164,12 @@ def test_stream_dedupe_matches_reference_sql(spark, odd):
 
 def test_legacy_names_match_reference_sql(spark, sf001):
     assert_same(P.normalize_legacy_column_names(spark, sf001), sf001, P.NORMALIZE_LEGACY_COLUMN_NAMES_SQL)
+
+
+def test_stream_dedupe_with_retention(spark, odd):
+    work = tempfile.mkdtemp(prefix="dedupe-retention-")
+    raw = t.read_table(spark, odd, t.HEARTBEATS)
+    stream = read_heartbeat_stream(spark, odd, raw.schema, file_glob="heartbeat_raw*.parquet")
+    run_dedupe(stream, os.path.join(work, "out"), os.path.join(work, "ck"), retention="7 days")
+    out = spark.read.schema(raw.schema).parquet(os.path.join(work, "out"))
+    assert out.count() == sum(r.distinct_rows for r in Q.duplicate_heartbeats(spark, odd).collect())
