@@ -1,5 +1,6 @@
 """Jobs that label heartbeats: admin area, roads, terrain, climate, reporting date, Beijing
-day anchors, the full 150-column labelled table and the province/terrain/climate counts.
+day anchors, the full 150-column labelled table, the two legacy layouts and the
+province/terrain/climate counts.
 
 Every job takes ``(spark, root)``, reads ``<root>/<table>.parquet`` and returns a DataFrame.
 Each ``*_SQL`` constant states the same result in DuckDB SQL over views named like the tables.
@@ -17,10 +18,10 @@ from fleetlabel.functions.terrain import effective_altitude, landscape
 from fleetlabel.operators import grids
 from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.engine_master import engine_identity, write_engine_lookup
-from fleetlabel.session import new_run_dir
 from fleetlabel.plans.labelling import label_by_provider_precision as label_precision
 from fleetlabel.plans.labelling import label_heartbeats
 from fleetlabel.plans.labelling import label_heartbeats_legacy as label_legacy
+from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
 
 DEFAULT_AS_OF = "2020-09-14"
@@ -162,7 +163,6 @@ GROUP BY ALL
 """
 
 
-
 def label_heartbeats_legacy(spark: SparkSession, root: str) -> DataFrame:
     """The legacy 136-column labelled layout; each row's reporting date is the folder day it
     was delivered in (the legacy daily run stamped its run day)."""
