@@ -1,11 +1,14 @@
 """Grid lookups: attach administrative area and road labels to heartbeats by cell key.
 
-Cell keys are computed once on the heartbeat side (``lat_key``, ``lgt_key``) and both grid
-joins use the same pair, so when the grids are too large to broadcast the heartbeat side is
-hash-partitioned once and both sort-merge joins reuse that partitioning.  No broadcast is
-forced: a national 0.001-degree grid can be very large, so the choice is left to Spark's size
-statistics and to adaptive execution, which switches to a broadcast join only after measuring
-the grid side, and splits skewed cells (a depot cell, the empty key) when it cannot.
+Cell keys are computed once on the heartbeat side (``lat_key``, ``lgt_key``).  When a job needs
+both the admin area and the road of a cell, the two grids are first joined to each other
+(``combined_grid``: a full outer join on the cell key, at grid size) and the heartbeats meet
+the result in a single left join.  That keeps one join on the large side, and it lets adaptive
+execution split a hot cell (a depot, the empty key, NULL coordinates): with two chained joins
+on the same keys Spark will not split the first, because the second depends on its
+partitioning.  No broadcast is forced: a national 0.001-degree grid can be very large, so the
+choice is left to Spark's size statistics and to adaptive execution, which switches to a
+broadcast join only after measuring the grid side.
 
 Duplicate grid keys multiply heartbeats and a miss keeps the heartbeat with NULL labels: the
 joins are plain left equi-joins and never de-duplicate silently.
@@ -56,6 +59,28 @@ def join_road(keyed: DataFrame, roads: DataFrame, road_column: str = "roadName",
     return join_grid(keyed, roads, {road_column: name})
 
 
+def combined_grid(geo: DataFrame, roads: DataFrame, road_column: str = "roadName",
+                  road_name: str = "roadname") -> DataFrame:
+    """Admin area and road per cell: (lat, lgt, province, city, <road_name>).
+
+    A key held by both grids yields every pairing of its rows; a key held by one grid yields its
+    rows with NULLs for the other.  Joining heartbeats to this table on the cell key gives
+    exactly the rows of a left join to the geo grid followed by a left join to the road grid."""
+    g = geo.select("lat", "lgt", "province", "city").where(F.col("lat").isNotNull() & F.col("lgt").isNotNull())
+    r = (roads.select(F.col("lat").alias("_r_lat"), F.col("lgt").alias("_r_lgt"), F.col(road_column).alias(road_name))
+         .where(F.col("_r_lat").isNotNull() & F.col("_r_lgt").isNotNull()))
+    both = g.join(r, (F.col("lat") == F.col("_r_lat")) & (F.col("lgt") == F.col("_r_lgt")), "full")
+    return both.select(F.coalesce("lat", "_r_lat").alias("lat"), F.coalesce("lgt", "_r_lgt").alias("lgt"),
+                       "province", "city", road_name)
+
+
+def join_admin_area_and_road(keyed: DataFrame, geo: DataFrame, roads: DataFrame,
+                             road_name: str = "roadname") -> DataFrame:
+    """Add ``province``, ``city`` and the road name with one join on the heartbeat side."""
+    grid = combined_grid(geo, roads, road_name=road_name)
+    return join_grid(keyed, grid, {"province": "province", "city": "city", road_name: road_name})
+
+
 def with_highway_code(df: DataFrame, road: str = "roadname") -> DataFrame:
     return df.withColumn("highway_code", highway_code(F.col(road)))
 

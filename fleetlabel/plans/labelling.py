@@ -6,9 +6,10 @@ road and expressway code (road grid), terrain, climate zone, engine name and mod
 
 Plan shape.  Joins run on the raw rows first and the 141-column decode is one final
 projection ("join first, widen last"), which keeps the joins inside whole-stage code
-generation.  Both grid joins use the same computed cell keys, so a sort-merge plan shuffles the
-heartbeats by cell once; the engine join is on the serial number.  Join strategy (broadcast or
-sort-merge) is left to Spark's size statistics and adaptive execution; adaptive skew handling
+generation.  The geo and road grids are combined per cell first (at grid size), so the
+heartbeats meet the grids in one join on the computed cell keys, then the engine lookup in one
+join on the serial number.  Join strategy (broadcast or sort-merge) is left to Spark's size
+statistics and adaptive execution; when the joins are sort-merged, adaptive skew handling
 splits hot keys such as a depot cell or the busiest engine.
 """
 
@@ -56,7 +57,7 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
     ``engines`` needs ``ESN``, ``ENGINE_NAME`` and ``engine_model_group`` (the engine master or
     ``engine_identity``)."""
     keyed = grids.with_grid_keys(raw)
-    located = grids.join_road(grids.join_admin_area(keyed, geo), roads)
+    located = grids.join_admin_area_and_road(keyed, geo, roads)
     joined = attach_engine(located, engines)
     decoded = decode_signals(joined, keep=_LABEL_INPUTS)
     labelled = decoded.select(
@@ -77,7 +78,7 @@ def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, da
     The fuel level keeps its ``%`` and no engine is attached."""
     day_col = day if isinstance(day, Column) else F.lit(day)
     keyed = grids.with_grid_keys(raw.withColumn("_run_day", day_col))
-    located = grids.join_road(grids.join_admin_area(keyed, geo), roads, name="roadName")
+    located = grids.join_admin_area_and_road(keyed, geo, roads, road_name="roadName")
     decoded = decode_signals(located, signals=legacy_signals(), legacy=True,
                              keep=("province", "city", "roadName", "h6", "h58", "h71", "_run_day"))
     out = decoded.select(
