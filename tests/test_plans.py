@@ -52,3 +52,43 @@ def test_narrow_scan(spark, sf001):
     assert "ReadSchema: struct<h56:string,h57:string>" in scan
     plan = _plan(E.latest_engine_build(spark, sf001))
     assert "PushedFilters" in plan and "EMISSION_LEVEL" in plan
+
+
+def test_hot_cell_and_hot_engine_are_split(spark, sf001):
+    """Grids too large to broadcast, one cell and one engine holding a third of the rows:
+    adaptive execution splits both hot keys of the labelling joins."""
+    from pyspark.sql import functions as F
+
+    from fleetlabel.plans.heartbeat_jobs import engine_lookup
+    from fleetlabel.plans.labelling import label_heartbeats
+    from fleetlabel.sources import tables as t
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw = t.read_table(spark, sf001, t.HEARTBEATS)
+        hot = raw.where("h56 like '3%.%' and h64 <> ''").limit(1).select("h56", "h57", "h64").collect()[0]
+        pick = F.rand(5) < 0.34
+        skewed = (raw.repartition(8)  # several map tasks, as any large input has
+                  .withColumn("_hot", pick)
+                  .withColumn("h56", F.when(F.col("_hot"), F.lit(hot.h56)).otherwise(F.col("h56")))
+                  .withColumn("h57", F.when(F.col("_hot"), F.lit(hot.h57)).otherwise(F.col("h57")))
+                  .withColumn("h64", F.when(F.col("_hot"), F.lit(hot.h64)).otherwise(F.col("h64")))
+                  .drop("_hot"))
+        df = label_heartbeats(skewed, t.read_table(spark, sf001, t.GEO_GRID), t.read_table(spark, sf001, t.ROAD_GRID),
+                              engine_lookup(spark, sf001))
+        df.collect()
+        final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("SortMergeJoin(skew=true)") == 2
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
