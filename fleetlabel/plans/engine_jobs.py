@@ -183,6 +183,12 @@ def vin_rule_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine
 
 
+VIN_RULE_QUARANTINE_SQL = """
+SELECT line_no, line, 'fewer than 7 comma-separated fields' AS reason
+FROM vin_rule_lines WHERE line <> '' AND len(string_split(line, ',')) < 7
+"""
+
+
 def tokenize_vins(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen lookup tokens of every distinct valid registry VIN."""
     return vin_tokens(_registry(spark, root))

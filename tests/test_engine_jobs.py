@@ -14,6 +14,7 @@ CASES = [
     (J.build_registry_reconciliation, J.BUILD_REGISTRY_RECONCILIATION_SQL),
     (J.registry_duplicate_esns, J.REGISTRY_DUPLICATE_ESNS_SQL),
     (J.parse_vin_rules, J.PARSE_VIN_RULES_SQL),
+    (J.vin_rule_quarantine, J.VIN_RULE_QUARANTINE_SQL),
     (J.tokenize_vins, J.TOKENIZE_VINS_SQL),
     (J.vin_position_attributes, J.VIN_POSITION_ATTRIBUTES_SQL),
     (J.vin_mismatch_heartbeat_registry, J.VIN_MISMATCH_HEARTBEAT_REGISTRY_SQL),
