@@ -11,14 +11,16 @@ chains of engine swaps converge in logarithmically many rounds.
 
 Each round is two joins and two grouped minimums over the distinct edge list, so no node's
 neighbourhood is ever gathered into one task.  Every round's labels are written to a table in
-the shared work folder and read back: the lineage restarts there, a lost executor costs at
-most the current round, and the convergence test reads the written flags instead of
-recomputing the round.
+the shared work folder and read back: the lineage restarts there, and a lost executor costs at
+most the current round.  The number of changed labels is observed during that write, so the
+convergence test needs no job of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,13 +42,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str, m
     e = spark.read.parquet(f"{work_dir}/edges")
     labels = e.select("esn").distinct().withColumn("label", F.col("esn"))
     for i in range(max_rounds):
-        new = _propagate(e, labels).join(labels.withColumnRenamed("label", "old"), "esn").withColumn(
-            "changed", F.col("label") != F.col("old")).drop("old")
+        new = _propagate(e, labels).join(labels.withColumnRenamed("label", "old"), "esn")
+        # The number of changed labels is observed while the round is written: no extra job.
+        changes = Observation(f"component_changes_{uuid.uuid4().hex}")
+        new = new.observe(changes, F.count(F.when(F.col("label") != F.col("old"), F.lit(1))).alias("changed"))
         path = f"{work_dir}/labels_{i:04d}"
-        new.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.drop("changed")
-        if written.where("changed").limit(1).count() == 0:
+        new.drop("old").write.mode("overwrite").parquet(path)
+        labels = spark.read.parquet(path)
+        if changes.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -9,6 +9,7 @@ so one provider's missing folder never hides or blocks the others.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from zoneinfo import ZoneInfo
 
@@ -59,7 +60,7 @@ def run_backfill(spark: SparkSession, raw: DataFrame, geo: DataFrame, roads: Dat
             rows = raw.where((F.col("folder_provider") == provider) & (F.col("folder_day") == fd))
             if rows.limit(1).count() == 0:
                 raise FileNotFoundError(f"no heartbeats delivered for provider {provider} on {fd}")
-            observed = Observation(f"backfill_{provider}")
+            observed = Observation(f"backfill_{provider}_{uuid.uuid4().hex}")
             labelled = label_heartbeats(rows, geo, roads, engines).observe(observed, F.count(F.lit(1)).alias("rows"))
             if replace:
                 replace_provider_day(labelled, table, path, provider, fd)
