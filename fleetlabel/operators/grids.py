@@ -81,10 +81,6 @@ def join_admin_area_and_road(keyed: DataFrame, geo: DataFrame, roads: DataFrame,
     return join_grid(keyed, grid, {"province": "province", "city": "city", road_name: road_name})
 
 
-def with_highway_code(df: DataFrame, road: str = "roadname") -> DataFrame:
-    return df.withColumn("highway_code", highway_code(F.col(road)))
-
-
 def fine_road_grid(roads_fine: DataFrame) -> DataFrame:
     """The 0.0001-degree road grid, delivered longitude first, as (lat, lgt, roadName)."""
     return roads_fine.select("lat", "lgt", F.col("roadname").alias("roadName"))

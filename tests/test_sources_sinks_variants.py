@@ -121,3 +121,28 @@ def test_legacy_layouts_match_reference_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(H.label_heartbeats_legacy(spark, root), root, H.LABEL_HEARTBEATS_LEGACY_SQL)
     assert_same(H.label_by_provider_precision(spark, root), root, H.LABEL_BY_PROVIDER_PRECISION_SQL)
+
+
+def test_catalog_and_orc_grid_readers(spark, sf001):
+    from fleetlabel.sources.lookups import scan_geo_grid
+    from fleetlabel.sources.tables import scan_table
+
+    base = tempfile.mkdtemp(prefix="grid-orc-")
+    geo = t.read_table(spark, sf001, t.GEO_GRID)
+    geo.write.orc(os.path.join(base, "geo"))
+    back = scan_geo_grid(spark, os.path.join(base, "geo"))
+    assert normalised_rows(back.collect()) == normalised_rows(geo.collect())
+    geo.write.mode("overwrite").option("path", os.path.join(base, "geo_table")).saveAsTable("geo_grid_catalog")
+    assert scan_table(spark, "geo_grid_catalog").count() == geo.count()
+
+
+def test_resolve_esn_and_signal_column(spark):
+    from fleetlabel.functions.engines import resolve_esn
+    from fleetlabel.operators.signals import SIGNALS, signal_column
+
+    df = spark.createDataFrame([("70000001", 1), (None, 70000002), (None, None)], "r string, b bigint")
+    got = [r[0] for r in df.select(resolve_esn(F.col("r"), F.col("b"))).collect()]
+    assert got == ["70000001", "70000002", None]
+    pressure = [s for s in SIGNALS if s.key == "pn7"][0]
+    maps = spark.createDataFrame([({"pn7": "97"},), ({},), (None,)], "h71 map<string,string>")
+    assert [r[0] for r in maps.select(signal_column(pressure)).collect()] == ["97", None, None]
