@@ -74,11 +74,12 @@ def combined_grid(geo: DataFrame, roads: DataFrame, road_column: str = "roadName
                        "province", "city", road_name)
 
 
-def join_admin_area_and_road(keyed: DataFrame, geo: DataFrame, roads: DataFrame,
-                             road_name: str = "roadname") -> DataFrame:
-    """Add ``province``, ``city`` and the road name with one join on the heartbeat side."""
-    grid = combined_grid(geo, roads, road_name=road_name)
-    return join_grid(keyed, grid, {"province": "province", "city": "city", road_name: road_name})
+def write_combined_grid(spark, geo: DataFrame, roads: DataFrame, path: str) -> DataFrame:
+    """Write the combined grid and read it back.  Read from files, its real size is known to
+    the planner, which then broadcasts it when it is small; the size estimate of an unwritten
+    outer join is far too large for that."""
+    combined_grid(geo, roads).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def fine_road_grid(roads_fine: DataFrame) -> DataFrame:

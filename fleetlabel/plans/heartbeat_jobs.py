@@ -132,12 +132,19 @@ def engine_lookup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return write_engine_lookup(spark, engines, new_run_dir(spark, "engine_lookup"))
 
 
+def cell_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Province, city and road per grid cell, written to the shared work folder and read back
+    (what labelling joins to)."""
+    return grids.write_combined_grid(spark, t.read_table(spark, root, t.GEO_GRID),
+                                     t.read_table(spark, root, t.ROAD_GRID), new_run_dir(spark, "cell_lookup"))
+
+
 def labelled_heartbeats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The 150-column labelled heartbeat table (engine master as of ``as_of``)."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
     engines = engine_lookup(spark, root, as_of)
     return label_heartbeats(raw, t.read_table(spark, root, t.GEO_GRID),
-                            t.read_table(spark, root, t.ROAD_GRID), engines)
+                            t.read_table(spark, root, t.ROAD_GRID), engines, cells=cell_lookup(spark, root))
 
 
 def heartbeats_by_province_terrain_climate(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +174,7 @@ def label_heartbeats_legacy(spark: SparkSession, root: str) -> DataFrame:
     """The legacy 136-column labelled layout; each row's reporting date is the folder day it
     was delivered in (the legacy daily run stamped its run day)."""
     return label_legacy(t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
-                        t.read_table(spark, root, t.ROAD_GRID), F.col("folder_day"))
+                        t.read_table(spark, root, t.ROAD_GRID), F.col("folder_day"), cells=cell_lookup(spark, root))
 
 
 def label_by_provider_precision(spark: SparkSession, root: str) -> DataFrame:

@@ -51,13 +51,17 @@ def attach_engine(df: DataFrame, engines: DataFrame, esn_col: str = "h64", known
     return df.join(side, F.col(esn_col) == F.col("_e_esn"), how).drop("_e_esn")
 
 
-def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame) -> DataFrame:
+def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame,
+                     cells: DataFrame | None = None) -> DataFrame:
     """Label raw heartbeats: 150 columns in the labelled layout.
 
     ``engines`` needs ``ESN``, ``ENGINE_NAME`` and ``engine_model_group`` (the engine master or
-    ``engine_identity``)."""
+    ``engine_identity``).  ``cells`` is the combined grid (``grids.combined_grid``) when it has
+    been prepared already, e.g. written once and read back so that its size is known."""
     keyed = grids.with_grid_keys(raw)
-    located = grids.join_admin_area_and_road(keyed, geo, roads)
+    if cells is None:
+        cells = grids.combined_grid(geo, roads)
+    located = grids.join_grid(keyed, cells, {"province": "province", "city": "city", "roadname": "roadname"})
     joined = attach_engine(located, engines)
     decoded = decode_signals(joined, keep=_LABEL_INPUTS)
     labelled = decoded.select(
@@ -71,14 +75,17 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
     return labelled.select(*LABELLED_COLUMNS)
 
 
-def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, day: str | Column) -> DataFrame:
+def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, day: str | Column,
+                            cells: DataFrame | None = None) -> DataFrame:
     """The legacy 136-column layout: 128 signals under legacy names, admin area, road,
     ``region`` (a copy of province), expressway, terrain, climate and the reporting day of the
     run (a constant text, or a column of the raw rows such as their folder day).
     The fuel level keeps its ``%`` and no engine is attached."""
     day_col = day if isinstance(day, Column) else F.lit(day)
     keyed = grids.with_grid_keys(raw.withColumn("_run_day", day_col))
-    located = grids.join_admin_area_and_road(keyed, geo, roads, road_name="roadName")
+    if cells is None:
+        cells = grids.combined_grid(geo, roads)
+    located = grids.join_grid(keyed, cells, {"province": "province", "city": "city", "roadname": "roadName"})
     decoded = decode_signals(located, signals=legacy_signals(), legacy=True,
                              keep=("province", "city", "roadName", "h6", "h58", "h71", "_run_day"))
     out = decoded.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlabel.operators.state import merge_state
 from fleetlabel.plans.engine_jobs import DEFAULT_AS_OF, build_engine_master
 from fleetlabel.plans.engine_master import MASTER_COLUMNS
-from fleetlabel.plans.heartbeat_jobs import engine_lookup
+from fleetlabel.plans.heartbeat_jobs import cell_lookup, engine_lookup
 from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.labelling import label_heartbeats_legacy
 from fleetlabel.plans.runs import run_backfill
@@ -37,7 +37,7 @@ def run_backfill_day(spark: SparkSession, root: str, day: str = DEFAULT_BACKFILL
     engines = engine_lookup(spark, root, DEFAULT_AS_OF)
     return run_backfill(spark, t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
                         t.read_table(spark, root, t.ROAD_GRID), engines, day,
-                        unique_table_name("labelled_heartbeats"), out)
+                        unique_table_name("labelled_heartbeats"), out, cells=cell_lookup(spark, root))
 
 
 def save_layered_table(spark: SparkSession, root: str, database: str = "fleet_Primary",

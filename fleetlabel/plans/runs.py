@@ -36,18 +36,19 @@ def beijing_yesterday(as_of_utc: dt.datetime) -> str:
 
 
 def run_daily(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame, day: str,
-              table: str, path: str, providers: Sequence[str] = PROVIDERS) -> None:
+              table: str, path: str, providers: Sequence[str] = PROVIDERS,
+              cells: DataFrame | None = None) -> None:
     """Label ``day`` (``yyyy-MM-dd``) for all ``providers`` and append it in one write."""
     fd = folder_day(day)
     rows = raw.where((F.col("folder_day") == fd) & F.col("folder_provider").isin(list(providers)))
-    append_orc_table(label_heartbeats(rows, geo, roads, engines), table, path)
+    append_orc_table(label_heartbeats(rows, geo, roads, engines, cells=cells), table, path)
 
 
 def run_backfill(spark: SparkSession, raw: DataFrame, geo: DataFrame, roads: DataFrame,
                  engines: DataFrame, day: str, table: str, path: str,
                  providers: Sequence[str] = PROVIDERS,
                  writer: Callable[[DataFrame, str, str], None] = append_orc_table,
-                 replace: bool = False) -> DataFrame:
+                 replace: bool = False, cells: DataFrame | None = None) -> DataFrame:
     """Label ``day`` for each provider independently; returns one status row per provider.
 
     By default each provider's rows are appended, so running a day twice loads it twice.  With
@@ -61,7 +62,7 @@ def run_backfill(spark: SparkSession, raw: DataFrame, geo: DataFrame, roads: Dat
             if rows.limit(1).count() == 0:
                 raise FileNotFoundError(f"no heartbeats delivered for provider {provider} on {fd}")
             observed = Observation(f"backfill_{provider}_{uuid.uuid4().hex}")
-            labelled = label_heartbeats(rows, geo, roads, engines).observe(observed, F.count(F.lit(1)).alias("rows"))
+            labelled = label_heartbeats(rows, geo, roads, engines, cells=cells).observe(observed, F.count(F.lit(1)).alias("rows"))
             if replace:
                 replace_provider_day(labelled, table, path, provider, fd)
             else:

@@ -67,13 +67,15 @@ def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str, retention: str
 
 
 def run_label_stream(stream: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame,
-                     out_path: str, checkpoint: str) -> None:
+                     out_path: str, checkpoint: str, cells: DataFrame | None = None) -> None:
     """Label heartbeat files as they arrive: the labelling pipeline is stateless, so it runs
-    unchanged on a stream with the grids and the engine lookup as static join sides.  Output
+    unchanged on a stream with the grids and the engine lookup as static join sides.  Pass the
+    written cell lookup as ``cells`` so the static side's size is known (streams plan without
+    adaptive execution).  Output
     is appended exactly once per batch by the file sink."""
     from fleetlabel.plans.labelling import label_heartbeats
 
-    query = (label_heartbeats(stream, geo, roads, engines).writeStream.outputMode("append")
+    query = (label_heartbeats(stream, geo, roads, engines, cells=cells).writeStream.outputMode("append")
              .format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

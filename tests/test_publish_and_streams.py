@@ -120,14 +120,15 @@ def test_streams_restart_without_loss_or_duplicates(spark, odd):
 
 
 def test_label_stream_matches_batch(spark, odd):
-    from fleetlabel.plans.heartbeat_jobs import engine_lookup, labelled_heartbeats
+    from fleetlabel.plans.heartbeat_jobs import cell_lookup, engine_lookup, labelled_heartbeats
     from fleetlabel.streaming.heartbeat_streams import run_label_stream
 
     work = tempfile.mkdtemp(prefix="label-stream-")
     raw = t.read_table(spark, odd, t.HEARTBEATS)
     stream = read_heartbeat_stream(spark, odd, raw.schema, file_glob="heartbeat_raw*.parquet")
     run_label_stream(stream, t.read_table(spark, odd, t.GEO_GRID), t.read_table(spark, odd, t.ROAD_GRID),
-                     engine_lookup(spark, odd), os.path.join(work, "out"), os.path.join(work, "ck"))
+                     engine_lookup(spark, odd), os.path.join(work, "out"), os.path.join(work, "ck"),
+                     cells=cell_lookup(spark, odd))
     batch = labelled_heartbeats(spark, odd)
     streamed = spark.read.schema(batch.schema).parquet(os.path.join(work, "out"))
     assert normalised_rows(streamed.collect()) == normalised_rows(batch.collect())
