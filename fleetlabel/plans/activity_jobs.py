@@ -314,7 +314,8 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
         Window.partitionBy("esn").orderBy(F.col("stops").desc(), "cell_lat", "cell_lgt")))
     return ranked.select(
         "esn", F.col("location_rank").cast("int").alias("location_rank"),
-        (F.col("cell_lat") * cell_degrees).alias("cell_lat"), (F.col("cell_lgt") * cell_degrees).alias("cell_lgt"),
+        F.round(F.col("cell_lat") * cell_degrees, 6).alias("cell_lat"),
+        F.round(F.col("cell_lgt") * cell_degrees, 6).alias("cell_lgt"),
         "center_lat", "center_lgt", "stops", "days", "first_stop", "last_stop")
 
 
@@ -333,7 +334,7 @@ sites AS (
     GROUP BY ALL
 )
 SELECT esn, CAST(row_number() OVER (PARTITION BY esn ORDER BY stops DESC, cell_lat, cell_lgt) AS INTEGER) AS location_rank,
-       cell_lat * 0.005 AS cell_lat, cell_lgt * 0.005 AS cell_lgt, center_lat, center_lgt, stops, days,
+       round(cell_lat * 0.005, 6) AS cell_lat, round(cell_lgt * 0.005, 6) AS cell_lgt, center_lat, center_lgt, stops, days,
        first_stop, last_stop
 FROM sites WHERE days >= 2
 """
