@@ -157,3 +157,14 @@ def test_decode_matches_brute_force_on_tables(spark, sf001, odd):
         got = {r["VIN"]: tuple(r[c] for c in VIN_COLUMNS)
                for r in decode_vins(t.read_table(spark, root, t.ENGINE_REGISTRY), rules).collect()}
         assert got == brute_force_decode(lines, vins)
+
+
+def test_dash_is_an_ordinary_vin_character(spark):
+    from fleetlabel.operators.vin import tokenize_vins
+
+    vin = "LGA-4DY3XK8000001"  # made up for the test
+    tokens = tokenize_vins(spark.createDataFrame([(vin,)], "VIN string")).orderBy("token_no").collect()
+    assert len(tokens) == 15 and (tokens[1].position, tokens[1].code, tokens[1].wmi) == ("4", "-", "LGA")
+    rules, _ = parse_vin_rules(_rule_lines(spark))
+    got = decode_vins(spark.createDataFrame([(vin,)], "VIN string"), rules).collect()[0]
+    assert got["VIN_VECHICLE_TYPE"] == "-" and got["VIN_OEM"] == "MakerA"
