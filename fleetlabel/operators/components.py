@@ -1,19 +1,14 @@
-"""Connected components of an engine-vehicle graph by iterative minimum-label propagation.
-
-Nodes are typed (``esn`` or ``vin``) so equal texts of different types stay different nodes.
-Every edge joins one serial number and one VIN.  Each serial number starts labelled with its
-own text; each round gives every VIN the smallest label among its engines, then every engine
-the smallest label among its VINs and its own, and finally lets every engine jump to its
-label's label (pointer jumping).  Labels are serial numbers of the same component and only
-decrease; at the fixed point engines sharing a VIN agree, so every node carries the smallest
-serial number of its component.  Pointer jumping halves label chains each round, so long
-chains of engine swaps converge in logarithmically many rounds.
-
-Each round is two joins and two grouped minimums over the distinct edge list, so no node's
-neighbourhood is ever gathered into one task.  Every round's labels are written to a table in
-the shared work folder and read back: the lineage restarts there, and a lost executor costs at
-most the current round.  The number of changed labels is observed during that write, so the
-convergence test needs no job of its own.
+"""Connected components by alternating large-star and small-star steps.
+
+Both steps replace the edges around a node by edges to the smallest node it knows: the large
+star moves its larger neighbours there, the small star its smaller neighbours and the node
+itself.  The graph shrinks to one star per component around the component's smallest node, in a
+number of rounds that grows with the logarithm of the longest path, chains included.
+
+A step is a grouped minimum and a join over the edge list, so no neighbourhood is gathered into
+one task and adaptive execution can split a node that has very many edges.  Each round is
+written to the shared work folder and read back: the lineage restarts there, and a lost executor
+costs at most one round.  Convergence is seen from figures observed during that write.
 """
 
 from __future__ import annotations
@@ -23,40 +18,61 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlabel.session import discard_run_dir
 
-def _propagate(e: DataFrame, labels: DataFrame) -> DataFrame:
-    """One propagation step with pointer jumping; returns (esn, label)."""
-    vin_labels = e.join(labels, "esn").groupBy("vin").agg(F.min("label").alias("vlabel"))
-    pulled = e.join(vin_labels, "vin").groupBy("esn").agg(F.min("vlabel").alias("pulled"))
-    step = labels.join(pulled, "esn").select("esn", F.least("label", "pulled").alias("label"))
-    hop = step.select(F.col("esn").alias("label"), F.col("label").alias("hop"))
-    return step.join(hop, "label", "left").select("esn", F.least("label", F.coalesce("hop", "label")).alias("label"))
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger to the smaller node."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
-def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
-    """``edges``: columns ``esn``, ``vin``.  Returns (node_type, node, component).
 
-    One step per round: a step reads its labels twice (pull and pointer jump), so planning
-    several steps together would duplicate the plan at every step."""
-    edges.select("esn", "vin").distinct().write.mode("overwrite").parquet(f"{work_dir}/edges")
-    e = spark.read.parquet(f"{work_dir}/edges")
-    labels = e.select("esn").distinct().withColumn("label", F.col("esn"))
-    for i in range(max_rounds):
-        new = _propagate(e, labels).join(labels.withColumnRenamed("label", "old"), "esn")
-        # The number of changed labels is observed while the round is written: no extra job.
-        changes = Observation(f"component_changes_{uuid.uuid4().hex}")
-        new = new.observe(changes, F.count(F.when(F.col("label") != F.col("old"), F.lit(1))).alias("changed"))
-        path = f"{work_dir}/labels_{i:04d}"
-        new.drop("old").write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
-        if changes.get["changed"] == 0:
+def component_labels(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``edges``: columns ``a``, ``b`` of one ordered type.  Returns (``node``, ``component``) for
+    every node of an edge; the component is named after its smallest node.
+
+    Self-links, repeated and reversed edges are allowed; edges with a NULL end are ignored."""
+    seen = None
+    previous = None
+    # A self-link keeps its node when it has no other edge.
+    start = f"{work_dir}/edges_{uuid.uuid4().hex}"
+    (edges.filter("a IS NOT NULL AND b IS NOT NULL")
+     .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().write.parquet(start))
+    current = spark.read.parquet(start)
+    while True:
+        figures = Observation(f"component_edges_{uuid.uuid4().hex}")
+        step = _small_star(_large_star(current.filter("a > b"))).observe(
+            figures, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest"))
+        path = f"{work_dir}/star_{uuid.uuid4().hex}"
+        step.write.parquet(path)
+        if previous:
+            discard_run_dir(spark, previous)
+        previous, current = path, spark.read.parquet(path)
+        found = (figures.get["n"], figures.get["digest"])
+        if found == seen:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    vin_labels = e.join(labels, "esn").groupBy("vin").agg(F.min("label").alias("label"))
-    return (labels.select(F.lit("esn").alias("node_type"), F.col("esn").alias("node"), F.col("label").alias("component"))
-            .unionByName(vin_labels.select(F.lit("vin").alias("node_type"), F.col("vin").alias("node"),
-                                           F.col("label").alias("component"))))
+        seen = found
+    nodes = spark.read.parquet(start).selectExpr("a AS node").union(spark.read.parquet(start).selectExpr("b")).distinct()
+    return (nodes.join(current.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``edges``: columns ``esn``, ``vin``.  Returns (node_type, node, component).
+
+    Nodes are typed, so equal texts of different types stay different nodes.  Every edge has a
+    serial number, and those sort first, so a component is named after its smallest one."""
+    typed = edges.select(F.concat(F.lit("e"), "esn").alias("a"), F.concat(F.lit("v"), "vin").alias("b"))
+    labels = component_labels(spark, typed, work_dir)
+    return labels.select(F.when(F.col("node").startswith("e"), "esn").otherwise("vin").alias("node_type"),
+                         F.substring("node", 2, 2**31 - 1).alias("node"), F.substring("component", 2, 2**31 - 1).alias("component"))
 
 
 def component_sizes(nodes: DataFrame) -> DataFrame:
