@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, language_id, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, exact_dedup, language_id, token_counts, url_rules
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
+from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
 
 #: Sites of the crawl that are taken or left as a whole.
@@ -42,6 +43,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                     F.length("formatted").cast("long").alias("formatted_chars")))
 
 
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact_dedup.find_exact_copies(spark, read_table(spark, root, "documents"), new_run_dir(spark, "exact_dedup"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out from training."""
     docs = read_table(spark, root, "documents")
