@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, exact_dedup, language_id, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, exact_dedup, jaccard_join, language_id, token_counts, url_rules
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
@@ -57,6 +57,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return jaccard_join.near_duplicates(spark, read_table(spark, root, "documents"), new_run_dir(spark, "near_duplicates"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds one training sequence."""
     return (token_counts.with_token_counts(read_table(spark, root, "documents"), byte_vocabulary())
