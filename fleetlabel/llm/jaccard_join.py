@@ -11,16 +11,21 @@ prefix of each, under one global order of shingles, must already show it.
 * The prefix is long enough when, counting every rare shingle and all but one of each group, it
   holds one more shingle than the set may lack.  Similar sets then share a rare shingle or a pair.
 
-Counting is done with the compressed exchange of ``fingerprints``.  Documents with equal sets
-are one node from the start.  Candidates are verified by intersecting the full sets.  First
-every node meets one node per round that already gathers others; what remains are candidates
-between different components, and all of those are verified, so no link is lost that could
-join two components, while a group of thousands of near copies never becomes all its pairs.
+Counting is done with the compressed exchange of ``fingerprints``, and so is finding the index
+entries that more than one document has.  Documents with equal sets are one node from the start.
+
+Large groups of near copies come first: in each star round every node of a crowded index entry
+is tried against one node that heads many of its entries, and links merge components.  Then all
+remaining candidates between different components are counted.  Since a prefix lists the
+lowest hashes of its set, the number of entries that two nodes share tells most accidental
+candidates from similar sets; the rest is verified on the full sets.  No link is lost that could
+join two components, yet a group of thousands of near copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +36,7 @@ from pyspark.sql import functions as F
 from fleetlabel.llm.fingerprints import fingerprint_bits, frequent_fingerprints
 from fleetlabel.llm.shingles import mix, shingle_sets
 from fleetlabel.operators.components import component_labels
+from fleetlabel.session import discard_run_dir
 
 #: Similarity threshold in percent.
 SIMILAR = 80
@@ -38,8 +44,12 @@ SIMILAR = 80
 FREQUENT_ABOVE = 50
 #: The list of frequent shingles never exceeds this: the class border rises with the corpus.
 MOST_FREQUENT = 1 << 22
-#: Rounds in which each node tries its best partner before all remaining candidates are verified.
-STAR_ROUNDS = 2
+#: Star rounds go on while at least one in this many of their pairs is a link.
+WORTHWHILE = 10
+#: An index entry with more nodes is crowded.
+CROWDED_ABOVE = 24
+#: Documents to verify are found by a broadcast of their keys up to this many, by a shuffle above.
+BROADCAST_ROWS = 1_000_000
 
 
 def _slices(batch: pa.RecordBatch, column: int, rows: int = 256) -> Iterator[tuple[int, list]]:
@@ -120,7 +130,9 @@ def _frequent_shingles(spark: SparkSession, docs: DataFrame, text: str, total: i
 
 
 def _postings(docs: DataFrame, text: str, frequent, bits: int) -> DataFrame:
-    """(signature, node, n): every set under each of its signatures."""
+    """(signature, node, n, pure): every set under each of its signatures.
+
+    ``pure``: the signatures are exactly the first rare shingles that the prefix needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = frequent.value, set()
         for batch in batches:
@@ -136,15 +148,16 @@ def _postings(docs: DataFrame, text: str, frequent, bits: int) -> DataFrame:
                         marks = table[np.minimum(np.searchsorted(table, short), len(table) - 1)] == short
                     else:
                         marks = np.zeros(len(hashes), bool)
-                    rows.append((signatures(hashes, marks), node, len(hashes)))
+                    pure = len(hashes) - np.count_nonzero(marks) > _allowed_to_lack(len(hashes))
+                    rows.append((signatures(hashes, marks), node, len(hashes), pure))
                 sizes = [len(r[0]) for r in rows]
                 if sum(sizes):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate([r[0] for r in rows]).view(np.int64)),
-                         pa.array(np.repeat([r[1] for r in rows], sizes)), pa.array(np.repeat([r[2] for r in rows], sizes))],
-                        ["signature", "node", "n"])
+                         *(pa.array(np.repeat([r[i] for r in rows], sizes)) for i in (1, 2, 3))],
+                        ["signature", "node", "n", "pure"])
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(run, "signature long, node long, n long")
+    return docs.select(F.col(text).alias("text")).mapInArrow(run, "signature long, node long, n long, pure boolean")
 
 
 def _sets(docs: DataFrame, text: str) -> DataFrame:
@@ -177,6 +190,47 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
 
 
+def _shared_postings(spark: SparkSession, postings: DataFrame, work_dir: str) -> DataFrame:
+    """The distinct postings whose signature occurs more than once."""
+    total = postings.count()
+    bits = fingerprint_bits(total, spare=6)
+
+    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - bits)
+
+    shared = frequent_fingerprints(spark, postings.select("signature"), read, bits, total, 2, work_dir)
+    return (postings.withColumn("fingerprint", F.shiftrightunsigned("signature", 64 - bits))
+            .join(shared, "fingerprint", "left_semi").drop("fingerprint").distinct())
+
+
+_SIZE_FITS = f"{SIMILAR} * greatest(n, m) <= 100 * least(n, m)"
+
+
+def _star_pairs(labelled: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each node of another component with the node that heads most of its entries."""
+    return (labelled.join(heads, "signature").filter("label > head.label").withColumn("m", F.col("head.n")).filter(_SIZE_FITS)
+            .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
+            .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+
+
+def _remaining_pairs(labelled: DataFrame) -> DataFrame:
+    """All pairs of different components that share enough entries to be similar.
+
+    Take the set whose prefix ends first: the other set lists every common shingle up to there,
+    so what is not shared is lacking.  A pure prefix holds ``need`` shingles; of those, similar
+    sets of sizes n and m share all but n minus the least overlap.  A pure prefix ends before
+    one that reaches the frequent shingles; of two of those, any shared entry counts."""
+    other = labelled.select("signature", F.col("node").alias("b"), F.col("n").alias("m"), F.col("pure").alias("pure_b"),
+                            F.col("label").alias("label_b"))
+    overlap = f"ceil({SIMILAR} * (n + m) / {100 + SIMILAR})"
+    least = lambda n: f"({overlap} - ceil({SIMILAR} * {n} / 100) + 1)"
+    return (labelled.withColumnRenamed("node", "a").join(other, "signature").filter("a < b AND label != label_b").filter(_SIZE_FITS)
+            .groupBy("a", "b", "n", "m", "pure", "pure_b").agg(F.count("*").alias("shared"))
+            .filter(f"""shared >= CASE WHEN pure AND pure_b THEN least({least('n')}, {least('m')})
+                                       WHEN pure THEN {least('n')} WHEN pure_b THEN {least('m')} ELSE 1 END""")
+            .select("a", "b"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, work_dir: str, text: str = "text", key: str = "doc_id",
                     frequent_above: int = FREQUENT_ABOVE) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
@@ -192,38 +246,43 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, work_dir: str, text: s
     frequent, bits = _frequent_shingles(spark, docs, text, total, frequent_above, f"{work_dir}/counts")
     sent = spark.sparkContext.broadcast(frequent)
     postings = save(_postings(docs, text, sent, bits), "postings")
-
-    # Signatures that only one node has are of no further use.
-    shared = (postings.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .filter("low < high").select("signature"))
-    postings = save(postings.join(shared, "signature", "left_semi").distinct(), "shared")
-
+    postings = save(_shared_postings(spark, postings, f"{work_dir}/entries"), "shared")
+    discard_run_dir(spark, f"{work_dir}/postings")
     groups = nodes.filter("n_shingles > 0").groupBy("n_shingles", "key1", "key2").agg(F.min("id").alias("id"))
-    wanted = postings.select(F.col("node").alias("key1")).distinct().join(groups, "key1").select("id")
-    sets = save(_sets(docs.join(wanted, docs[key] == wanted["id"], "left_semi"), text).dropDuplicates(["node"]), "sets")
 
-    links = spark.createDataFrame([], "a long, b long")
-    labels = None
-    size_fits = f"{SIMILAR} * greatest(n, m) <= 100 * least(n, m)"
-    for i in range(STAR_ROUNDS + 1):
+    def verify(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones among ``pairs`` (a, b); only their documents are read again."""
+        pairs = save(pairs, f"pairs_{name}")
+        ends = pairs.select(F.col("a").alias("key1")).union(pairs.select("b")).distinct()
+        wanted = save(groups.join(ends, "key1").select(F.col("id").alias("wanted")), f"wanted_{name}")
+        if wanted.count() <= BROADCAST_ROWS:
+            wanted = F.broadcast(wanted)
+        found = docs.select(F.col(key).alias("wanted"), F.col(text).alias("text")).join(wanted, "wanted", "left_semi")
+        sets = save(_sets(found, "text").dropDuplicates(["node"]), f"sets_{name}")
+        links = save(_verified(pairs, sets), f"links_{name}")
+        discard_run_dir(spark, f"{work_dir}/sets_{name}")
+        return links
+
+    labels, links = None, spark.createDataFrame([], "a long, b long")
+    stars = True
+    for i in itertools.count():
         labelled = postings.withColumn("label", F.col("node"))
         if labels is not None:
-            labelled = (postings.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"))
-        labelled = save(labelled, f"labelled_{i}")
-        # Only signatures whose nodes are in different components still matter.
-        heads = (labelled.groupBy("signature").agg(F.min(F.struct("label", "node", "n")).alias("head"), F.max("label").alias("last"))
-                 .filter("head.label < last"))
-        if i < STAR_ROUNDS:
-            pairs = (labelled.join(heads, "signature").filter("label > head.label").withColumn("m", F.col("head.n")).filter(size_fits)
-                     .groupBy(F.col("node").alias("a")).agg(F.min(F.struct("head.label", "head.node")).alias("best"))
-                     .select("a", F.col("best.node").alias("b")))
+            labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+        # Only entries whose nodes are in different components still matter.
+        heads = (labelled.groupBy("signature").agg(F.min(F.struct("label", "node", "n")).alias("head"), F.max("label").alias("last"),
+                                                   F.count("*").alias("size")).filter("head.label < last"))
+        if stars:
+            pairs = _star_pairs(labelled, heads.filter(F.col("size") > CROWDED_ABOVE))
         else:
-            open_ = labelled.join(heads.select("signature"), "signature", "left_semi")
-            other = open_.select("signature", F.col("node").alias("other"), F.col("n").alias("m"), F.col("label").alias("other_label"))
-            pairs = (open_.join(other, "signature").filter("node < other AND label != other_label").filter(size_fits)
-                     .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
-        links = save(links.unionByName(_verified(pairs, sets)), f"links_{i}")
+            pairs = _remaining_pairs(labelled.join(heads.select("signature"), "signature", "left_semi"))
+        found = verify(pairs, str(i))
+        links = links.unionByName(found)
         labels = component_labels(spark, links, f"{work_dir}/components_{i}")
+        if not stars:
+            break
+        tried = spark.read.parquet(f"{work_dir}/pairs_{i}").count()
+        stars = tried > 0 and found.count() * WORTHWHILE >= tried
 
     # A component of nodes is named after its smallest document.
     named = save(groups.join(labels, groups["key1"] == labels["node"], "left")

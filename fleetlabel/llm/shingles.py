@@ -99,7 +99,7 @@ def shingles(words: np.ndarray) -> np.ndarray:
         return words
     width = min(WIDTH, len(words))
     n = len(words) - width + 1
-    total = np.full(n, _PLACE[WIDTH] * np.uint64(width), np.uint64)
+    total = np.full(n, int(_PLACE[WIDTH]) * width % 2**64, np.uint64)
     for i in range(width):
         total += words[i:i + n] * _PLACE[i]
     return mix(total)
