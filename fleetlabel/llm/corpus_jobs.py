@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, exact_dedup, jaccard_join, language_id, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, token_counts, url_rules
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
@@ -48,6 +48,12 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.find_exact_copies(spark, read_table(spark, root, "documents"), new_run_dir(spark, "exact_dedup"))
 
 
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items."""
+    return contamination.find_contaminated(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"),
+                                           new_run_dir(spark, "contamination"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out from training."""
     docs = read_table(spark, root, "documents")

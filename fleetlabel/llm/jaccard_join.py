@@ -200,14 +200,15 @@ def _shared_postings(spark: SparkSession, postings: DataFrame, work_dir: str) ->
 
     shared = frequent_fingerprints(spark, postings.select("signature"), read, bits, total, 2, work_dir)
     return (postings.withColumn("fingerprint", F.shiftrightunsigned("signature", 64 - bits))
-            .join(shared, "fingerprint", "left_semi").drop("fingerprint").distinct())
+            .join(shared, "fingerprint", "left_semi").distinct().drop("fingerprint"))  # still placed by fingerprint
 
 
 _SIZE_FITS = f"{SIMILAR} * greatest(n, m) <= 100 * least(n, m)"
 
 
-def _star_pairs(labelled: DataFrame, heads: DataFrame) -> DataFrame:
+def _star_pairs(labelled: DataFrame) -> DataFrame:
     """Each node of another component with the node that heads most of its entries."""
+    heads = labelled.groupBy("signature").agg(F.min(F.struct("label", "node", "n")).alias("head"))
     return (labelled.join(heads, "signature").filter("label > head.label").withColumn("m", F.col("head.n")).filter(_SIZE_FITS)
             .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
@@ -269,13 +270,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, work_dir: str, text: s
         labelled = postings.withColumn("label", F.col("node"))
         if labels is not None:
             labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        # Only entries whose nodes are in different components still matter.
-        heads = (labelled.groupBy("signature").agg(F.min(F.struct("label", "node", "n")).alias("head"), F.max("label").alias("last"),
-                                                   F.count("*").alias("size")).filter("head.label < last"))
-        if stars:
-            pairs = _star_pairs(labelled, heads.filter(F.col("size") > CROWDED_ABOVE))
-        else:
-            pairs = _remaining_pairs(labelled.join(heads.select("signature"), "signature", "left_semi"))
+        # Only entries whose nodes are in different components still matter, now and later.
+        still_open = (labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
+                      .filter("low < high").select("signature", "size"))
+        labelled = save(labelled.join(still_open, "signature"), f"open_{i}")
+        postings = labelled.drop("label", "size")
+        pairs = _star_pairs(labelled.filter(F.col("size") > CROWDED_ABOVE)) if stars else _remaining_pairs(labelled)
         found = verify(pairs, str(i))
         links = links.unionByName(found)
         labels = component_labels(spark, links, f"{work_dir}/components_{i}")

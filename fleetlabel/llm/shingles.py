@@ -14,7 +14,7 @@ import numpy as np
 
 WIDTH = 5
 #: Bytes that are hashed at once; longer texts are cut between words.
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(0, 2**64, 256, np.uint64) | np.uint64(1)
