@@ -31,6 +31,11 @@ TABLE_BITS = 24
 _SLOTS = np.random.default_rng(77).integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _lower(texts: pa.Array) -> list[str]:
+    """Lower case in all scripts: a copied passage may have been set in capitals."""
+    return [(t.as_py() or "").lower() for t in texts]
+
+
 def _minhash(values: np.ndarray) -> np.ndarray:
     return (values[None, :] * _SLOTS[:, None]).min(axis=1)
 
@@ -46,7 +51,7 @@ def _item_rows(items: DataFrame, text: str, key: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, words in enumerate(word_hashes(batch.column(1).to_pylist())):
+            for i, words in enumerate(word_hashes(_lower(batch.column(1)))):
                 own = np.unique(shingles(words))
                 if len(own):
                     slots = np.concatenate([np.full(len(own), -1), np.arange(HASHES)])
@@ -77,8 +82,7 @@ def _document_rows(docs: DataFrame, text: str, key: str, table, parts: list[int]
         hit = table.value
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
-                texts = batch.column(1).slice(start, 256).to_pylist()
-                for i, words in enumerate(word_hashes(texts), start):
+                for i, words in enumerate(word_hashes(_lower(batch.column(1).slice(start, 256))), start):
                     own = shingles(words)
                     at = np.flatnonzero(hit[own >> np.uint64(64 - TABLE_BITS)])
                     if not len(at):

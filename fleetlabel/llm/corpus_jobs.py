@@ -6,11 +6,12 @@ Each job takes ``(spark, root)``, reads ``<root>/<table>.parquet`` whole and ret
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, surrogates, token_counts, url_rules
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
@@ -74,6 +75,18 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS))
 
 
+def pseudonymous_documents(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data, and where they stand.
+
+    ``key`` defaults to ``SURROGATE_KEY`` in the environment, else to a new random one: then the
+    surrogates of two runs have nothing in common."""
+    key = key or os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
+    found = read_table(spark, root, "documents").select("doc_id", surrogates.with_surrogates(key).alias("found"))
+    return found.select("doc_id", "found.text", F.size("found.entities").cast("long").alias("n_entities"),
+                        F.transform("found.entities", lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"),
+                                                                         e["surrogate"].alias("surrogate"))).alias("surrogates"))
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each crawled page's URL may be used, and the site rule that says so."""
     return (url_rules.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), SITE_RULES)
