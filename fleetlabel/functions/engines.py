@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 OTHERS_GROUP = "others"
 
-# Platform aliases, looked up on the trimmed, upper-cased platform text.  The three mixed-case
-# keys can never match an upper-cased value; they are kept so the table reads as maintained.
+# Platform aliases, looked up on the trimmed, upper-cased platform text.
 PLATFORM_ALIASES: dict[str, str] = {
     "ISD4.0": "D4.0", "ISD4.5": "D4.5", "ISD6.7": "D6.7",
     "ISB4.0": "B4.0", "ISB4.5": "B4.5", "ISB5.9": "B5.9", "ISB6.2": "B6.2", "ISB6.7": "B6.7",
@@ -30,10 +29,9 @@ PLATFORM_ALIASES: dict[str, str] = {
     "ISZ13.0": "Z13", "ISZ13": "Z13",
     "ISZ14.0": "Z14",
     "IS43.0": UNKNOWN, "ISF.": UNKNOWN, "X1T.": UNKNOWN, "": UNKNOWN,
-    "QSB6.7Tier4Final": "QSB6.7", "QSLTier4Final": "QSL", "B6.7e5": "B6.7",
 }
 
-# Emission standard aliases, looked up the same way.  Mixed-case keys never match either.
+# Emission standard aliases, looked up the same way.
 EMISSION_ALIASES: dict[str, str] = {
     "T3": "CS3",
     "T4": "CS4",
@@ -42,7 +40,6 @@ EMISSION_ALIASES: dict[str, str] = {
     "E5": "NSV", "NS5": "NSV", "S5": "NSV", "京V": "NSV", "国五": "NSV",
     "E6": "NSVI", "NS6": "NSVI", "国六": "NSVI", "欧六": "NSVI",
     "": UNKNOWN, "EPA2007": UNKNOWN, "无": UNKNOWN,
-    "Tier3": "CS3", "JingV": "NSV", "JingV++": "NSV",
 }
 
 # Engine names that never form their own reporting group.

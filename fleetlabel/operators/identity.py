@@ -7,7 +7,8 @@ Spark, so each map is replaced by its entries sorted by key (``canonical_columns
 Grouping whole rows would shuffle every byte of the table.  Instead each row gets a 128-bit
 fingerprint (two independent 64-bit xxHash chains over the canonical columns, each column
 tagged with its NULL flag so that NULLs cannot shift between columns) and only the
-fingerprint is shuffled.  For n rows the chance that two different rows share a fingerprint
+fingerprint is shuffled.  Spark's hash skips NULLs inside nested values, so each list and map
+also contributes which of its places are NULL.  For n rows the chance that two different rows share a fingerprint
 is about n^2 / 2^129: below 1e-16 even for 1e11 rows.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 FINGERPRINT = ("_fp_a", "_fp_b")
 
@@ -30,13 +31,26 @@ def canonical_columns(df: DataFrame, columns: Sequence[str] | None = None) -> li
             continue
         c = F.col(field.name)
         if isinstance(field.dataType, MapType):
-            c = F.array_sort(F.map_entries(c))
+            c = F.sort_array(F.map_entries(c))
         cols.append(c.alias(field.name))
     return cols
 
 
+def _null_places(value: Column, kind: DataType) -> Column:
+    """Booleans in the shape of ``value`` that tell its NULLs, and so its lengths, apart."""
+    if isinstance(kind, ArrayType):
+        return F.struct(value.isNull(), F.transform(value, lambda x: _null_places(x, kind.elementType)))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _null_places(value, ArrayType(entry))
+    if isinstance(kind, StructType):
+        return F.struct(value.isNull(), *[_null_places(value[f.name], f.dataType) for f in kind.fields])
+    return value.isNull()
+
+
 def _tagged(df: DataFrame, columns: Sequence[str] | None) -> list[Column]:
-    return [F.struct(c.isNull(), c) for c in canonical_columns(df, columns)]
+    kinds = [f.dataType for f in df.schema.fields if columns is None or f.name in columns]
+    return [F.struct(_null_places(c, kind), c) for c, kind in zip(canonical_columns(df, columns), kinds)]
 
 
 def with_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -338,3 +338,45 @@ SELECT esn, CAST(row_number() OVER (PARTITION BY esn ORDER BY stops DESC, cell_l
        first_stop, last_stop
 FROM sites WHERE days >= 2
 """
+
+
+def engine_fuel_efficiency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Fuel used per 100 km for each engine and reporting day, without counter resets.
+
+    Consecutive readings of the cumulative distance and fuel counters are compared; a step in
+    which either falls is a reset and adds nothing.  Repeated readings are merged first.  An
+    engine's day is the largest group that one task orders."""
+    counter = lambda c: F.when(c.rlike(r"^[0-9]+([.][0-9]+)?$") & (c != "65535"), c.cast("double"))
+    readings = (t.read_table(spark, root, t.HEARTBEATS)
+                .where(has_text(F.col("h64")) & F.col("h6").isNotNull())
+                .select(F.col("h64").alias("esn"), report_date(F.col("h6")).alias("report_date"), F.col("h6").alias("time"),
+                        counter(F.try_element_at("h72", F.lit("pi15"))).alias("km"), counter(F.try_element_at("h71", F.lit("pn14"))).alias("fuel"))
+                .where("km IS NOT NULL AND fuel IS NOT NULL").distinct())
+    order = Window.partitionBy("esn", "report_date").orderBy("time", "km", "fuel")
+    steps = readings.withColumns({"d_km": F.col("km") - F.lag("km").over(order), "d_fuel": F.col("fuel") - F.lag("fuel").over(order)})
+    reset = (F.col("d_km") < 0) | (F.col("d_fuel") < 0)
+    gained = lambda c: F.coalesce(F.sum(F.when(~reset, F.col(c))), F.lit(0.0))
+    return (steps.groupBy("esn", "report_date")
+            .agg(gained("d_km").alias("distance_km"), gained("d_fuel").alias("fuel_used"), F.count(F.when(reset, 1)).alias("resets"))
+            .withColumn("fuel_per_100km", F.when(F.col("distance_km") != 0, 100 * F.col("fuel_used") / F.col("distance_km"))))
+
+
+ENGINE_FUEL_EFFICIENCY_DAILY_SQL = """
+WITH texts AS (
+    SELECT DISTINCT h64 AS esn, strftime(h6 + INTERVAL 8 HOUR, '%Y%m%d') AS report_date, h6 AS time,
+           h72['pi15'] AS km, h71['pn14'] AS fuel
+    FROM heartbeat_raw WHERE h64 <> '' AND h6 IS NOT NULL),
+readings AS (
+    SELECT DISTINCT esn, report_date, time, TRY_CAST(km AS DOUBLE) AS km, TRY_CAST(fuel AS DOUBLE) AS fuel
+    FROM texts WHERE regexp_full_match(km, '[0-9]+([.][0-9]+)?') AND km <> '65535'
+                 AND regexp_full_match(fuel, '[0-9]+([.][0-9]+)?') AND fuel <> '65535'),
+steps AS (
+    SELECT esn, report_date, km - lag(km) OVER w AS d_km, fuel - lag(fuel) OVER w AS d_fuel
+    FROM readings WINDOW w AS (PARTITION BY esn, report_date ORDER BY time, km, fuel)),
+days AS (
+    SELECT esn, report_date, coalesce(sum(d_km) FILTER (WHERE d_km >= 0 AND d_fuel >= 0), 0) AS distance_km,
+           coalesce(sum(d_fuel) FILTER (WHERE d_km >= 0 AND d_fuel >= 0), 0) AS fuel_used,
+           count(*) FILTER (WHERE d_km < 0 OR d_fuel < 0) AS resets
+    FROM steps GROUP BY 1, 2)
+SELECT *, CASE WHEN distance_km <> 0 THEN 100 * fuel_used / distance_km END AS fuel_per_100km FROM days
+"""

@@ -102,13 +102,3 @@ def publish_engine_master(spark, registry: DataFrame, builds: DataFrame, rule_li
     if mirror is not None:
         mirror(written)
     return written
-
-
-def read_registry_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = None,
-                       partition_column: str | None = None, lower_bound: int | None = None,
-                       upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """The engine registry from the operational database, split into parallel range reads
-    when a numeric partition column and its bounds are given."""
-    from fleetlabel.sources.lookups import scan_jdbc
-
-    return scan_jdbc(spark, url, table, properties, partition_column, lower_bound, upper_bound, num_partitions)

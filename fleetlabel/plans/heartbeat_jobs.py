@@ -19,7 +19,7 @@ from fleetlabel.operators import grids
 from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.engine_master import engine_identity, write_engine_lookup
 from fleetlabel.plans.labelling import label_by_provider_precision as label_precision
-from fleetlabel.plans.labelling import label_heartbeats
+from fleetlabel.plans.labelling import label_heartbeats, pack_signals
 from fleetlabel.plans.labelling import label_heartbeats_legacy as label_legacy
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
@@ -147,6 +147,13 @@ def labelled_heartbeats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
                             t.read_table(spark, root, t.ROAD_GRID), engines, cells=cell_lookup(spark, root))
 
 
+def label_known_engines(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Labelled heartbeats of registered engines only, signals packed into lists."""
+    return pack_signals(label_heartbeats(
+        t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID), t.read_table(spark, root, t.ROAD_GRID),
+        engine_lookup(spark, root, as_of), cells=cell_lookup(spark, root), known_only=True))
+
+
 def heartbeats_by_province_terrain_climate(spark: SparkSession, root: str) -> DataFrame:
     """Heartbeat counts per (province, terrain, climate zone) over the admin-area rows."""
     rows = _admin_area_rows(spark, root)

@@ -51,10 +51,28 @@ def attach_engine(df: DataFrame, engines: DataFrame, esn_col: str = "h64", known
     return df.join(side, F.col(esn_col) == F.col("_e_esn"), how).drop("_e_esn")
 
 
+def pack_signals(labelled: DataFrame) -> DataFrame:
+    """The labelled layout in 28 columns: box, vehicle and map signals become lists, in the order
+    of their raw fields and key numbers."""
+    number = lambda s: int("".join(filter(str.isdigit, s.key or s.field)))
+    lists = {"box_fields": [s for s in SIGNALS if s.field in ("h53", "h54", "h55")]}
+    lists |= {name: sorted((s for s in SIGNALS if s.field == field), key=number)
+              for name, field in (("pc_signals", "h70"), ("pn_signals", "h71"), ("pi_signals", "h72"))}
+    lists["vehicle_fields"] = [s for s in SIGNALS if s.key is None and "h73" <= s.field <= "h80" and len(s.field) == 3]
+    packed = {name: F.array(*[F.col(s.name) for s in own]).alias(name) for name, own in lists.items()}
+    single = lambda fields: [s.name for s in SIGNALS if s.key is None and s.field in fields]
+    return labelled.select(*single(("h5", "h6", "h30", "h43", "h44")), packed["box_fields"],
+                           *single(("h56", "h57", "h58", "h59", "h60", "h62", "h63", "h64")),
+                           *[packed[c] for c in ("pc_signals", "pn_signals", "pi_signals", "vehicle_fields")],
+                           *LABEL_COLUMNS, "Active_Faults", "engine_model_group", "report_date")
+
+
 def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame,
-                     cells: DataFrame | None = None) -> DataFrame:
+                     cells: DataFrame | None = None, known_only: bool = False) -> DataFrame:
     """Label raw heartbeats: 150 columns in the labelled layout.
 
+    ``known_only`` leaves out heartbeats whose engine is not in ``engines``.
+
     ``engines`` needs ``ESN``, ``ENGINE_NAME`` and ``engine_model_group`` (the engine master or
     ``engine_identity``).  ``cells`` is the combined grid (``grids.combined_grid``) when it has
     been prepared already, e.g. written once and read back so that its size is known."""
@@ -62,7 +80,7 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
     if cells is None:
         cells = grids.combined_grid(geo, roads)
     located = grids.join_grid(keyed, cells, {"province": "province", "city": "city", "roadname": "roadname"})
-    joined = attach_engine(located, engines)
+    joined = attach_engine(located, engines, known_only=known_only)
     decoded = decode_signals(joined, keep=_LABEL_INPUTS)
     labelled = decoded.select(
         *[F.col(c) for c in decoded.columns if c != "Fuel_TANK_Level"],

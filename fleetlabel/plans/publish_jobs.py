@@ -7,37 +7,75 @@ on a cluster) and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetlabel.operators.state import merge_state
 from fleetlabel.plans.engine_jobs import DEFAULT_AS_OF, build_engine_master
-from fleetlabel.plans.engine_master import MASTER_COLUMNS
+from fleetlabel.plans.engine_master import MASTER_COLUMNS, publish_engine_master
 from fleetlabel.plans.heartbeat_jobs import cell_lookup, engine_lookup
 from fleetlabel.plans import sql_rules as q
-from fleetlabel.plans.labelling import label_heartbeats_legacy
+from fleetlabel.plans.labelling import label_heartbeats, label_heartbeats_legacy, pack_signals
 from fleetlabel.plans.runs import run_backfill
 from fleetlabel.session import new_run_dir, unique_table_name
 from fleetlabel.sinks.tables import (
+    append_orc_table,
+    decode_partition_key,
     export_csv,
     normalize_column_name,
     normalized_name_column,
+    read_exported_csv,
     save_bucketed,
     save_layered_table as write_layered,
 )
 from fleetlabel.sources import tables as t
+from fleetlabel.sources.heartbeats import PROVIDERS, folder_day
 
 DEFAULT_BACKFILL_DAY = "2020-08-25"
 
 
-def run_backfill_day(spark: SparkSession, root: str, day: str = DEFAULT_BACKFILL_DAY) -> DataFrame:
-    """Backfill one day: label and append each provider's folder independently and report
-    each provider's outcome."""
-    out = new_run_dir(spark, "labelled_heartbeats")
+def run_backfill_day(spark: SparkSession, root: str, day: str = DEFAULT_BACKFILL_DAY, table: str | None = None,
+                     path: str | None = None) -> DataFrame:
+    """Backfill one day: label and append each provider's folder independently to ``table`` at
+    ``path`` (a new table of this run when not named) and report each provider's outcome."""
+    folder_day(day)  # an unusable day is rejected before anything is written
+    out = path or new_run_dir(spark, "labelled_heartbeats")
     engines = engine_lookup(spark, root, DEFAULT_AS_OF)
     return run_backfill(spark, t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
                         t.read_table(spark, root, t.ROAD_GRID), engines, day,
-                        unique_table_name("labelled_heartbeats"), out, cells=cell_lookup(spark, root))
+                        table or unique_table_name("labelled_heartbeats"), out, cells=cell_lookup(spark, root))
+
+
+def published_engine_master(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Overwrite the engine master table, columns by position, and return its rows."""
+    name = table or unique_table_name("engine_master")
+    path = None if table else new_run_dir(spark, name)
+    return publish_engine_master(spark, t.read_table(spark, root, t.ENGINE_REGISTRY), t.read_table(spark, root, t.ENGINE_BUILD),
+                                 t.read_table(spark, root, t.VIN_RULE_LINES), as_of, name, path)
+
+
+def run_daily_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, table: str | None = None,
+                     path: str | None = None) -> DataFrame:
+    """Label the day before ``as_of`` (a Beijing date) for all six providers, append it to
+    ``table`` and return the appended rows, signals packed into lists.
+
+    Fails before it writes anything when a provider delivered nothing."""
+    day = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
+    raw = t.read_table(spark, root, t.HEARTBEATS)
+    delivered = {r[0] for r in raw.where(F.col("folder_day") == folder_day(day)).select("folder_provider").distinct().collect()}
+    if missing := sorted(set(PROVIDERS) - delivered):
+        raise FileNotFoundError(f"no heartbeats delivered on {day} by {', '.join(missing)}")
+    # The day's rows are written once; the table takes them from there, all or none.
+    staged = new_run_dir(spark, "daily_labels")
+    rows = raw.where((F.col("folder_day") == folder_day(day)) & F.col("folder_provider").isin(list(PROVIDERS)))
+    label_heartbeats(rows, t.read_table(spark, root, t.GEO_GRID), t.read_table(spark, root, t.ROAD_GRID),
+                     engine_lookup(spark, root, as_of), cells=cell_lookup(spark, root)).write.parquet(staged)
+    labelled = spark.read.parquet(staged)
+    append_orc_table(labelled, table or unique_table_name("labelled_heartbeats"), path or new_run_dir(spark, "labelled_heartbeats"))
+    return pack_signals(labelled)
 
 
 def save_layered_table(spark: SparkSession, root: str, database: str = "fleet_Primary",
@@ -47,12 +85,14 @@ def save_layered_table(spark: SparkSession, root: str, database: str = "fleet_Pr
     master = build_engine_master(spark, root)
     name = write_layered(spark, master, database, table, new_run_dir(spark, "warehouse"),
                          ["PLANT", "EMISSION_LEVEL"])
-    return spark.table(name).select(*[normalize_column_name(c) for c in MASTER_COLUMNS])
+    keys = ("PLANT", "EMISSION_LEVEL")
+    return spark.table(name).select(*[decode_partition_key(F.col(c)).alias(c) if c in keys else c
+                                      for c in map(normalize_column_name, MASTER_COLUMNS)])
 
 
 SAVE_LAYERED_TABLE_SQL = (
     f"WITH {q.engine_master_cte(DEFAULT_AS_OF)}\nSELECT "
-    + ", ".join(f"nullif({c}, '') AS {c}" if c in ("PLANT", "EMISSION_LEVEL") else c for c in MASTER_COLUMNS[:-1])
+    + ", ".join(MASTER_COLUMNS[:-1])
     + ", engine_model_group AS ENGINE_MODEL_GROUP FROM engine_master"
 )
 
@@ -93,7 +133,7 @@ def export_engine_master_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the engine master as one CSV file with a header; returns it read back as text."""
     path = new_run_dir(spark, "engine_master_csv")
     export_csv(build_engine_master(spark, root), path, files=1)
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return read_exported_csv(spark, path)
 
 
 # Read back from CSV, an empty text and a NULL are both empty fields and both read as NULL.
@@ -107,27 +147,38 @@ SAVE_BUCKETED_BY_ESN_SQL = "SELECT h64 AS esn, h58 AS altitude, folder_day AS re
 LATEST_STATE_ORDER = ("last_time", "folder_day", "latitude", "longitude", "speed")
 
 
-def engine_latest_state(spark: SparkSession, root: str, as_of: str = "2020-09-15 00:00:00") -> DataFrame:
-    """One current-state row per engine, built by merging folder days in ascending order into
-    a state table (written after each merge, so each day's lineage starts from the table)."""
+def engine_latest_state(spark: SparkSession, root: str, as_of: str = "2020-09-15 00:00:00", state_path: str | None = None) -> DataFrame:
+    """One current-state row per engine, kept in a state table below ``state_path``.
+
+    The heartbeats are read once and reduced to each engine's latest row; that is what merging
+    the folder days one after another ends in, since a merge only ever keeps the newer row.  The
+    result is merged with the state of earlier runs and written as the next version, so readers
+    keep a complete table meanwhile and merging a day again changes nothing."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
     rows = raw.where(F.col("h64").isNotNull() & (F.col("h64") != "") & F.col("h6").isNotNull()
                      & (F.col("h6") <= F.lit(as_of).cast("timestamp_ntz"))).select(
         F.col("h64").alias("esn"), F.col("h6").alias("last_time"), "folder_day",
         F.col("h56").alias("latitude"), F.col("h57").alias("longitude"), F.col("h63").alias("speed"))
-    days = [r[0] for r in rows.select("folder_day").distinct().orderBy("folder_day").collect()]
-    state_dir = new_run_dir(spark, "engine_latest_state")
-    state = None
-    for i, day in enumerate(days):
-        merged = merge_state(state, rows.where(F.col("folder_day") == day), "esn", LATEST_STATE_ORDER[:2],
-                             LATEST_STATE_ORDER[2:])
-        path = f"{state_dir}/v{i:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return spark.createDataFrame([], "esn string, last_time timestamp_ntz, folder_day string, "
-                                         "latitude string, longitude string, speed string")
-    return state.select("esn", *LATEST_STATE_ORDER)
+    kept = state_path is not None
+    state_path = state_path or new_run_dir(spark, "engine_latest_state")
+    state, version = (_latest_version(spark, state_path) if kept else None), 0
+    if state is not None:
+        version = state[1] + 1
+        state = state[0]
+    merge_state(state, rows, "esn", LATEST_STATE_ORDER[:2], LATEST_STATE_ORDER[2:]).write.parquet(f"{state_path}/version={version}")
+    return spark.read.parquet(f"{state_path}/version={version}").select("esn", *LATEST_STATE_ORDER)
+
+
+def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
+    """The newest state below ``path`` and its number; None before the first run."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    newest = versions.agg(F.max("version")).first()[0]
+    return None if newest is None else (spark.read.parquet(f"{path}/version={newest}"), newest)
 
 
 ENGINE_LATEST_STATE_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,19 +49,33 @@ def save_bucketed(df: DataFrame, table: str, bucket_column: str, buckets: int =
                   partition_column: str = "report_date", fmt: str = "parquet",
                   path: str | None = None, mode: str = "overwrite") -> None:
     """Save as a catalog table partitioned by ``partition_column`` and bucketed by
-    ``bucket_column``, so later joins and aggregations on it need no shuffle."""
-    writer = df.write.format(fmt).mode(mode).partitionBy(partition_column).bucketBy(buckets, bucket_column)
+    ``bucket_column``, so later joins and aggregations on it need no shuffle.
+
+    Rows are first brought together by partition and bucket, so a bucket gets one file; Spark
+    splits the largest ones into several."""
+    placed = (df.withColumn("_bucket", F.pmod(F.hash(bucket_column), F.lit(buckets)))
+              .hint("rebalance", F.col(partition_column), F.col("_bucket")).drop("_bucket"))
+    writer = placed.write.format(fmt).mode(mode).partitionBy(partition_column).bucketBy(buckets, bucket_column)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
 
 
+#: Values are written as they are: spaces at either end stay, quotes are doubled.
+CSV_FORMAT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def export_csv(df: DataFrame, path: str, files: int = 1) -> None:
     """Write comma-separated text with a header line into ``files`` files.
 
     The upstream plan stays parallel; only the final write is narrowed (``repartition``, not
     ``coalesce``).  Intended for bounded tables such as the engine master."""
-    df.repartition(files).write.mode("overwrite").option("header", "true").csv(path)
+    df.repartition(files).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An exported table as text; NULL and empty text both read as NULL."""
+    return spark.read.options(**CSV_FORMAT, multiLine="true").csv(path)
 
 
 def refresh_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -129,14 +143,31 @@ def normalized_name_column(name):
     return F.upper(F.regexp_replace(F.regexp_replace(name, r"[()|/\\]", ""), r"[ \-]", "_"))
 
 
+#: How an empty text is written in a partition folder's name, where it would read back as NULL.
+EMPTY_KEY = "(empty)"
+
+
+def encode_partition_key(key: Column) -> Column:
+    """``''`` becomes ``(empty)``; a text of that form gains one more parenthesis in front."""
+    return F.when(key == "", EMPTY_KEY).when(key.rlike(r"^\(+empty\)$"), F.concat(F.lit("("), key)).otherwise(key)
+
+
+def decode_partition_key(key: Column) -> Column:
+    return F.when(key == EMPTY_KEY, "").when(key.rlike(r"^\(+empty\)$"), F.substring(key, 2, 2**31 - 1)).otherwise(key)
+
+
 def save_layered_table(spark: SparkSession, df: DataFrame, database: str, table: str, root: str,
                        partition_keys: Sequence[str], mode: str = "overwrite", fmt: str = "parquet",
                        flat_databases: Sequence[str] = ()) -> str:
     """Write ``df`` with normalised column names to its warehouse-layer location, partitioned
-    by all ``partition_keys``, and register it in the catalog.  Returns the table name."""
+    by all ``partition_keys``, and register it in the catalog.  Returns the table name.
+
+    Text keys are stored encoded (``decode_partition_key``), so that an empty one is not lost."""
     location = layer_location(root, database, table, flat_databases)
     out = normalize_column_names(df)
     keys = [normalize_column_name(k) for k in partition_keys]
+    texts = [k for k in keys if out.schema[k].dataType.simpleString() == "string"]
+    out = out.withColumns({k: encode_partition_key(F.col(k)) for k in texts})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
     out.write.format(fmt).mode(mode).partitionBy(*keys).option("path", location).saveAsTable(name)

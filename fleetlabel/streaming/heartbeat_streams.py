@@ -21,11 +21,15 @@ from fleetlabel.functions.dates import report_date
 from fleetlabel.operators.identity import FINGERPRINT, with_fingerprint
 
 
-def read_heartbeat_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str = "*.parquet",
-                          files_per_batch: int = 1) -> DataFrame:
-    """Heartbeat files arriving in ``folder`` as a stream."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def read_heartbeat_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The heartbeat table at ``path`` as a stream: one Parquet file, or a folder that files arrive in.
+
+    Each micro-batch takes all files that have arrived, unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark's stream takes a single file only from a pattern; this one matches ``path`` alone.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:
@@ -49,15 +53,24 @@ def dedupe(stream: DataFrame, retention: str | None = None) -> DataFrame:
 
 
 def run_daily_counts(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Run the count stream until all available input is processed."""
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+    """Run the count stream until all available input is processed.
+
+    Every micro-batch writes the complete counts to a folder of its own, ``version=<batch>``, so
+    readers never see a table that is missing or half written (``read_daily_counts``)."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     query = (daily_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest complete version of the counts."""
+    versions = spark.read.parquet(table_path)
+    return versions.filter(F.col("version") == versions.agg(F.max("version")).first()[0]).drop("version")
+
+
 def run_dedupe(stream: DataFrame, out_path: str, checkpoint: str, retention: str | None = None) -> None:
     """Run the de-duplicating stream until all available input is processed."""
     query = (dedupe(stream, retention).writeStream.outputMode("append").format("parquet")

@@ -11,7 +11,7 @@ from fleetlabel.plans import stream_jobs as S
 from fleetlabel.plans.engine_jobs import build_engine_master
 from fleetlabel.sinks.tables import layer_location, normalize_column_name
 from fleetlabel.sources import tables as t
-from fleetlabel.streaming.heartbeat_streams import read_heartbeat_stream, run_daily_counts, run_dedupe
+from fleetlabel.streaming.heartbeat_streams import read_daily_counts, read_heartbeat_stream, run_daily_counts, run_dedupe
 from tests.compare import assert_same, duck, normalised_rows
 
 
@@ -113,7 +113,7 @@ def test_streams_restart_without_loss_or_duplicates(spark, odd):
                          os.path.join(work, "ck_counts"))
         run_dedupe(read_heartbeat_stream(spark, src, raw.schema), os.path.join(work, "dedup"),
                    os.path.join(work, "ck_dedup"))
-    counts = spark.read.parquet(os.path.join(work, "counts"))
+    counts = read_daily_counts(spark, os.path.join(work, "counts"))
     assert counts.agg(F.sum("heartbeats")).collect()[0][0] == raw.count() + 50
     dedup = spark.read.schema(raw.schema).parquet(os.path.join(work, "dedup"))
     assert dedup.count() == sum(r.distinct_rows for r in Q.duplicate_heartbeats(spark, odd).collect())
@@ -125,7 +125,7 @@ def test_label_stream_matches_batch(spark, odd):
 
     work = tempfile.mkdtemp(prefix="label-stream-")
     raw = t.read_table(spark, odd, t.HEARTBEATS)
-    stream = read_heartbeat_stream(spark, odd, raw.schema, file_glob="heartbeat_raw*.parquet")
+    stream = read_heartbeat_stream(spark, t.table_path(odd, t.HEARTBEATS), raw.schema)
     run_label_stream(stream, t.read_table(spark, odd, t.GEO_GRID), t.read_table(spark, odd, t.ROAD_GRID),
                      engine_lookup(spark, odd), os.path.join(work, "out"), os.path.join(work, "ck"),
                      cells=cell_lookup(spark, odd))
@@ -170,7 +170,7 @@ def test_legacy_names_match_reference_sql(spark, sf001):
 def test_stream_dedupe_with_retention(spark, odd):
     work = tempfile.mkdtemp(prefix="dedupe-retention-")
     raw = t.read_table(spark, odd, t.HEARTBEATS)
-    stream = read_heartbeat_stream(spark, odd, raw.schema, file_glob="heartbeat_raw*.parquet")
+    stream = read_heartbeat_stream(spark, t.table_path(odd, t.HEARTBEATS), raw.schema)
     run_dedupe(stream, os.path.join(work, "out"), os.path.join(work, "ck"), retention="7 days")
     out = spark.read.schema(raw.schema).parquet(os.path.join(work, "out"))
     assert out.count() == sum(r.distinct_rows for r in Q.duplicate_heartbeats(spark, odd).collect())
