@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, surrogates, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, line_dedup, surrogates, token_counts, url_rules
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
@@ -64,6 +64,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
+def repeated_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that repeat an earlier line of any document, exactly or nearly."""
+    return line_dedup.repeated_lines(spark, read_table(spark, root, "documents"), new_run_dir(spark, "line_dedup"))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return jaccard_join.near_duplicates(spark, read_table(spark, root, "documents"), new_run_dir(spark, "near_duplicates"))
