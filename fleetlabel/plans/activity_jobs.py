@@ -17,10 +17,12 @@ from fleetlabel.functions.geo import highway_code
 from fleetlabel.functions.numbers import plain_number
 from fleetlabel.functions.engines import has_text
 from fleetlabel.operators import grids
+from fleetlabel.operators.components import component_labels
 from fleetlabel.operators.ranking import top_k_per_group, top_k_with_ties
 from fleetlabel.operators.trips import segment_trips, summarize_trips
 from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.heartbeat_jobs import DEFAULT_AS_OF, labelled_heartbeats
+from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
 
 
@@ -289,11 +291,12 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
 
     A stop is a heartbeat with a readable GPS speed of at most ``max_speed_kmh`` and a
     plausible position (plain decimal latitude 0-90 and longitude 0-180, not the 0.0 sentinel).
-    Stops are snapped to ``cell_degrees`` cells (about 500 m); a cell the engine stopped in on
-    at least ``min_days`` distinct reporting days is a recurring stop location (a depot, a
-    customer site).  Per (engine, location): stops, distinct days, first and last stop time,
-    the centroid of the stop positions and the location's rank among the engine's locations
-    by stops."""
+    Stops are snapped to ``cell_degrees`` cells (about 500 m), and touching cells of one engine
+    are one location, so a depot on a cell border stays whole.  A location the engine stopped at
+    on at least ``min_days`` distinct reporting days is recurring (a depot, a customer site).
+    Per (engine, location): its first cell, the number of cells, stops, distinct days, first and
+    last stop time, the centroid of the stop positions and the location's rank among the
+    engine's locations by stops."""
     raw = t.read_table(spark, root, t.HEARTBEATS)
     lat = plain_number(F.col("h56"))
     lgt = plain_number(F.col("h57"))
@@ -305,10 +308,22 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
             & F.col("lgt").between(0.0, 180.0) & ~((F.col("lat") == 0.0) & (F.col("lgt") == 0.0)))
     cells = stops.withColumn("cell_lat", F.floor(F.col("lat") / cell_degrees)).withColumn(
         "cell_lgt", F.floor(F.col("lgt") / cell_degrees))
-    sites = cells.groupBy("esn", "cell_lat", "cell_lgt").agg(
-        F.count(F.lit(1)).alias("stops"), F.count_distinct("report_date").alias("days"),
-        F.min("h6").alias("first_stop"), F.max("h6").alias("last_stop"),
-        F.avg("lat").alias("center_lat"), F.avg("lgt").alias("center_lgt"))
+    work = new_run_dir(spark, "stop_locations")
+    cells.groupBy(F.struct("esn", "cell_lat", "cell_lgt").alias("cell"), "report_date").agg(
+        F.count(F.lit(1)).alias("stops"), F.min("h6").alias("first_stop"), F.max("h6").alias("last_stop"),
+        F.sum("lat").alias("lat"), F.sum("lgt").alias("lgt")).write.parquet(f"{work}/cell_days")
+    cell_days = spark.read.parquet(f"{work}/cell_days")
+    visited = cell_days.select("cell").distinct()
+    # Half of the eight neighbours: the other half finds this cell.
+    ahead = F.array(*[F.struct(F.col("cell.esn").alias("esn"), (F.col("cell.cell_lat") + i).alias("cell_lat"),
+                               (F.col("cell.cell_lgt") + j).alias("cell_lgt")) for i, j in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    touching = visited.select(F.col("cell").alias("a"), F.explode(ahead).alias("b")).join(visited.withColumnRenamed("cell", "b"), "b", "left_semi")
+    located = (cell_days.join(component_labels(spark, touching, work).withColumnRenamed("node", "cell"), "cell", "left")
+               .withColumn("location", F.coalesce("component", "cell")))
+    sites = located.groupBy("location").agg(
+        F.count_distinct("cell").alias("cells"), F.sum("stops").alias("stops"), F.count_distinct("report_date").alias("days"),
+        F.min("first_stop").alias("first_stop"), F.max("last_stop").alias("last_stop"),
+        (F.sum("lat") / F.sum("stops")).alias("center_lat"), (F.sum("lgt") / F.sum("stops")).alias("center_lgt")).select("location.*", "*")
     recurring = sites.where(F.col("days") >= min_days)
     ranked = recurring.withColumn("location_rank", F.row_number().over(
         Window.partitionBy("esn").orderBy(F.col("stops").desc(), "cell_lat", "cell_lgt")))
@@ -316,25 +331,34 @@ def stop_location_clusters(spark: SparkSession, root: str, max_speed_kmh: float
         "esn", F.col("location_rank").cast("int").alias("location_rank"),
         F.round(F.col("cell_lat") * cell_degrees, 6).alias("cell_lat"),
         F.round(F.col("cell_lgt") * cell_degrees, 6).alias("cell_lgt"),
-        "center_lat", "center_lgt", "stops", "days", "first_stop", "last_stop")
+        "cells", "center_lat", "center_lgt", "stops", "days", "first_stop", "last_stop")
 
 
 STOP_LOCATION_CLUSTERS_SQL = f"""
-WITH stops AS (
+WITH RECURSIVE positions AS (
     SELECT h64 AS esn, h6, {q.plain_number('h56')} AS lat, {q.plain_number('h57')} AS lgt,
            {q.plain_number('h63')} AS speed, {q.report_date('h6')} AS report_date
     FROM heartbeat_raw WHERE h64 <> '' AND h6 IS NOT NULL
 ),
+stops AS (
+    SELECT *, floor(lat / 0.005) AS y, floor(lgt / 0.005) AS x FROM positions
+    WHERE speed <= 1.0 AND lat BETWEEN 0 AND 90 AND lgt BETWEEN 0 AND 180 AND NOT (lat = 0 AND lgt = 0)
+),
+visited AS (SELECT DISTINCT esn, y, x FROM stops),
+reach AS (
+    SELECT esn, y, x, y AS to_y, x AS to_x FROM visited
+    UNION
+    SELECT r.esn, r.y, r.x, v.y, v.x FROM reach r JOIN visited v ON v.esn = r.esn AND abs(v.y - r.to_y) <= 1 AND abs(v.x - r.to_x) <= 1
+),
+located AS (SELECT esn, y, x, min((to_y, to_x)) AS first_cell FROM reach GROUP BY ALL),
 sites AS (
-    SELECT esn, floor(lat / 0.005) AS cell_lat, floor(lgt / 0.005) AS cell_lgt, count(*) AS stops,
+    SELECT esn, first_cell[1] AS cell_lat, first_cell[2] AS cell_lgt, count(DISTINCT (y, x)) AS cells, count(*) AS stops,
            count(DISTINCT report_date) AS days, min(h6) AS first_stop, max(h6) AS last_stop,
            avg(lat) AS center_lat, avg(lgt) AS center_lgt
-    FROM stops
-    WHERE speed <= 1.0 AND lat BETWEEN 0 AND 90 AND lgt BETWEEN 0 AND 180 AND NOT (lat = 0 AND lgt = 0)
-    GROUP BY ALL
+    FROM stops JOIN located USING (esn, y, x) GROUP BY ALL
 )
 SELECT esn, CAST(row_number() OVER (PARTITION BY esn ORDER BY stops DESC, cell_lat, cell_lgt) AS INTEGER) AS location_rank,
-       round(cell_lat * 0.005, 6) AS cell_lat, round(cell_lgt * 0.005, 6) AS cell_lgt, center_lat, center_lgt, stops, days,
+       round(cell_lat * 0.005, 6) AS cell_lat, round(cell_lgt * 0.005, 6) AS cell_lgt, cells, center_lat, center_lgt, stops, days,
        first_stop, last_stop
 FROM sites WHERE days >= 2
 """

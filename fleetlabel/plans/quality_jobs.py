@@ -20,6 +20,7 @@ from fleetlabel.operators.identity import duplicate_counts
 from fleetlabel.operators.sampling import read_with_positions, sample_per_group
 from fleetlabel.operators.signals import NUMERIC_GROUPS, SIGNAL_GROUPS, declared_keys
 from fleetlabel.plans import sql_rules as q
+from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
 
 FOLDER = ("folder_provider", "folder_day")
@@ -285,7 +286,11 @@ FROM heartbeat_raw GROUP BY ALL
 
 
 def sample_heartbeats_per_provider_day(spark: SparkSession, root: str, k: int = 50, seed: int = 20200825) -> DataFrame:
-    """Up to k uniformly drawn heartbeats from every provider folder day, for manual review."""
+    """Up to k uniformly drawn heartbeats from every provider folder day, for manual review.
+
+    Positions are drawn from narrow rows and written; only then are the chosen rows read in full."""
     rows = read_with_positions(spark, t.table_path(root, t.HEARTBEATS))
-    picked = sample_per_group(rows, list(FOLDER), k, seed, position=["_file", "_row"])
-    return picked.drop("_file", "_row")
+    position = ["_file", "_row"]
+    chosen = f"{new_run_dir(spark, 'sampled_positions')}/positions"
+    sample_per_group(rows.select(*FOLDER, *position), list(FOLDER), k, seed, position=position).select(*position).write.parquet(chosen)
+    return rows.join(spark.read.parquet(chosen), position, "left_semi").drop(*position)

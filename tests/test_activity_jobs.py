@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,13 @@ def test_stop_locations_are_recurring(spark, sf001):
 def test_stop_locations_match_reference_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(J.stop_location_clusters(spark, root), root, J.STOP_LOCATION_CLUSTERS_SQL)
+
+
+def test_depot_on_a_cell_border_is_one_location(spark, tmp_path):
+    """Made-up stops: one engine parks on both sides of a cell corner, one day each, and far away once."""
+    rows = [("e1", datetime(2020, 9, day, 3), lat, lgt, "0") for day, lat, lgt in
+            [(1, "30.00499", "120.00499"), (2, "30.00501", "120.00501"), (3, "31.5", "121.5")]]
+    rows.append(("e2", datetime(2020, 9, 3, 3), "30.00499", "120.00501", "0"))
+    spark.createDataFrame(rows, "h64 string, h6 timestamp_ntz, h56 string, h57 string, h63 string").write.parquet(f"{tmp_path}/heartbeat_raw.parquet")
+    found = J.stop_location_clusters(spark, str(tmp_path)).collect()
+    assert [(r.esn, r.cells, r.stops, r.days) for r in found] == [("e1", 2, 2, 2)]

@@ -41,7 +41,7 @@ def test_no_python_or_cartesian(spark, sf001, job):
 
 
 def test_top_k_is_limited_before_shuffle(spark, sf001):
-    for job in (A.top_engines_per_province, A.top_cells_by_heartbeats, Q.sample_heartbeats_per_provider_day):
+    for job in (A.top_engines_per_province, A.top_cells_by_heartbeats):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "WindowGroupLimit" in plan, job.__name__
 

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fleetlabel.operators.sampling import read_with_positions, sample_per_group
+from fleetlabel.plans.quality_jobs import sample_heartbeats_per_provider_day
 
 
 def _positions_file(spark, groups: int, size: int) -> str:
@@ -39,3 +40,15 @@ def test_small_groups_are_taken_whole(spark):
     rows = read_with_positions(spark, _positions_file(spark, 5, 2))
     picked = sample_per_group(rows, ["g"], 50, seed=1, position=["_file", "_row"])
     assert picked.count() == 10
+
+
+def test_full_rows_are_only_read_for_the_chosen_positions(spark, sf001):
+    """No full-width row is sorted or ranked: the wide scan only meets the list of positions."""
+    picked = sample_heartbeats_per_provider_day(spark, sf001, k=2)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort" not in plan
+    positions = read_with_positions(spark, f"{sf001}/heartbeat_raw.parquet").select("folder_provider", "folder_day", "_file", "_row")
+    drawn = sample_per_group(positions, ["folder_provider", "folder_day"], 2, seed=1, position=["_file", "_row"])
+    assert "WindowGroupLimit" in drawn._jdf.queryExecution().executedPlan().toString()
+    sizes = {r["count"] for r in picked.groupBy("folder_provider", "folder_day").count().collect()}
+    assert sizes <= {1, 2}
