@@ -17,8 +17,12 @@ from fleetlabel.sources.tables import read_table
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any text in a language: NULL, empty, or without a letter."""
+    """Drop documents without any text in a language: NULL, empty, or without a letter.
+
+    Where no document is labelled there is no model to ask, and every text with a letter stays."""
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_language(model)
     return docs.select("*", found.alias("_language")).filter(F.col("_language.lang_pred") != language_id.UNDETERMINED).drop("_language")
 
