@@ -48,7 +48,7 @@ PATTERN = regex.compile(rf"""
   | (?P<name>(?<=\b(?:{TITLES})\.?\ ){_NAME}(?:\ {_NAME}){{0,2}} | \b(?:{_FIRST})\ {_NAME}\b)
 """, regex.VERBOSE)
 #: No entity matches without one of these, so other texts need no search.
-_WORTH = regex.compile(rf"@|\d\.\d|\d{{3}}|[=:]|\b(?:{TITLES})\b|\b(?:{_FIRST})\b")
+_WORTH = regex.compile(rf"@|\d\.\d|\d{{3}}|\+\d|[=:]|\b(?:{TITLES})\b|\b(?:{_FIRST})\b")
 
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 _ALPHABETS = ["0123456789", _VOWELS, _CONSONANTS, _VOWELS.upper(), _CONSONANTS.upper(), "àáâãäåèéêëìíîïòóôõöùúûü",

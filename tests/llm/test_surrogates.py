@@ -5,7 +5,7 @@ import re
 import regex
 from pyspark.sql import functions as F
 
-from fleetlabel.llm.surrogates import FIRST_NAMES, Surrogates, _luhn, count_collisions, replace_all, with_surrogates
+from fleetlabel.llm.surrogates import FIRST_NAMES, PATTERN, Surrogates, _luhn, count_collisions, replace_all, with_surrogates
 
 KEY = b"made up for the test"
 #: Personal data and credentials below are made up for the test.
@@ -42,3 +42,8 @@ def test_over_a_table(spark):
     assert all(len(r.entities) == 3 and not any(e.original in r.new for e in r.entities) for r in out if r.doc_id < 9000)
     assert count_collisions(docs.select("new.entities")).count() == 0
     assert docs.limit(0).count() == 0
+
+
+def test_texts_that_are_not_searched_hold_nothing():
+    for value in ["Call +49 30 12 34 56 today", *re.split(r"[,;] | (?=[a-z])", TEXT)]:  # made up for the test
+        assert len(replace_all(value, KEY)[1]) == len(list(PATTERN.finditer(value))), value
