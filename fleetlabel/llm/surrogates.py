@@ -24,17 +24,19 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: First names that surrogates are drawn from, by script and gender.
-FIRST_NAMES = {
-    ("latin", "f"): "Anna Clara Elena Emma Eva Ines Julia Laura Lucia Maria Marta Nina Nora Olivia Paula Sofia".split(),
-    ("latin", "m"): "Adam Bruno Daniel David Emil Felix Hugo Ivan Jonas Leon Lucas Martin Oscar Pablo Paul Simon".split(),
-    ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Ольга Софья".split(),
-    ("cyrillic", "m"): "Антон Борис Виктор Иван Максим Олег Павел Юрий".split(),
-}
+from fleetlabel.llm.first_names import FIRST_NAMES
+
 #: Forms of address, which give away a name after them.
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
-_NAME = r"\p{Lu}[\p{Ll}]+(?:-\p{Lu}\p{Ll}+)?"
-_FIRST = "|".join(n for names in FIRST_NAMES.values() for n in names)
+_PART = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}+"
+_NAME = rf"{_PART}(?:-{_PART})?"
+#: Small words inside a family name; they stay as they are.
+PARTICLES = "van von vom zu der den ter de del della di da do dos das du la le el al bin ibn".split()
+_FAMILY = rf"(?:(?:{'|'.join(PARTICLES)})\ ){{0,3}}{_NAME}"
+#: The group of each listed first name.
+_GROUP = {name: group for group, names in FIRST_NAMES.items() for name in names}
+#: Country calling codes: no code begins with another one.
+_CALLING_CODE = regex.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{0,3}")
 
 #: Tried in this order at each place.
 PATTERN = regex.compile(rf"""
@@ -42,13 +44,20 @@ PATTERN = regex.compile(rf"""
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?P<secret>(?i:(?<=\b(?:token|secret|password|passwd|api_?key)["']?\s{{0,3}}[=:]\s{{0,3}}["']?))[A-Za-z0-9_+/-]{{8,}})
   | (?P<card>(?<![\w-])\d{{4}}(?P<gap>[ -]?)\d{{4}}(?P=gap)\d{{4}}(?P=gap)\d{{1,7}}(?![\w-]))
-  | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}(?!\w)
+  | (?P<phone>(?<![\w+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d(?:[ .-]?\d){{3,13}}(?!\w)
             |(?<![\w(])\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}(?!\w)
             |(?<![\w.-])\d{{3}}[.-]\d{{3}}[.-]\d{{4}}(?![\w-]))
-  | (?P<name>(?<=\b(?:{TITLES})\.?\ ){_NAME}(?:\ {_NAME}){{0,2}} | \b(?:{_FIRST})\ {_NAME}\b)
-""", regex.VERBOSE)
-#: No entity matches without one of these, so other texts need no search.
-_WORTH = regex.compile(rf"@|\d\.\d|\d{{3}}|\+\d|[=:]|\b(?:{TITLES})\b|\b(?:{_FIRST})\b")
+  | (?P<name>(?<=\b(?:{TITLES})\.?\ )(?:\p{{Lu}}\.\ ){{0,2}}{_FAMILY}(?:\ {_FAMILY}){{0,2}}
+           | \b(?=\p{{Lu}}\p{{Ll}}+[ -])\L<first>(?:-{_PART})?(?:\ (?:\p{{Lu}}\.|\L<first>)){{0,2}}\ {_FAMILY}\b)
+""", regex.VERBOSE, first=list(_GROUP))
+_TRIGGER = regex.compile(rf"@|\d\.\d|\d{{3}}|\+\d|[=:]|\b(?:{TITLES})\b")
+_CAPITALISED = regex.compile(r"\p{Lu}\p{Ll}+(?=[ -])")
+
+
+def worth_searching(text: str) -> bool:
+    """Whether the text has a trigger or a listed first name; without one, no entity matches."""
+    return bool(_TRIGGER.search(text)) or not _GROUP.keys().isdisjoint(_CAPITALISED.findall(text))
+
 
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
 _ALPHABETS = ["0123456789", _VOWELS, _CONSONANTS, _VOWELS.upper(), _CONSONANTS.upper(), "àáâãäåèéêëìíîïòóôõöùúûü",
@@ -108,17 +117,19 @@ class Surrogates:
 
     def name(self, text: str) -> str:
         out = []
-        for part in text.split(" "):
-            group = next((g for g, names in FIRST_NAMES.items() if part in names), None)
+        for part in regex.split("([ -])", text):
+            group = _GROUP.get(part)
             if group:
                 names = FIRST_NAMES[group]
                 out.append(names[self.permute(names.index(part), len(names), "|".join(group))])
+            elif part in PARTICLES:
+                out.append(part)
             else:
                 new = self.letters(part, "name")
-                while any(new in names for names in FIRST_NAMES.values()):
+                while new in _GROUP:
                     new = self.letters(new, "name")
                 out.append(new)
-        return " ".join(out)
+        return "".join(out)
 
     def replace(self, kind: str, text: str) -> str:
         if kind == "email":
@@ -128,7 +139,7 @@ class Surrogates:
         if kind == "ip":
             return str(ipaddress.IPv4Address(self.permute(int(ipaddress.IPv4Address(".".join(str(int(x)) for x in text.split(".")))), 2**32, "ip")))
         if kind == "phone":
-            return self.digits(text, "phone", keep=len(regex.match(r"\+?(\d{0,3})", text)[1]) if text[0] == "+" else 0)
+            return self.digits(text, "phone", keep=len(_CALLING_CODE.match(content(kind, text))[0]) if text[0] == "+" else 0)
         if kind == "card":
             return self.digits(text, "card")
         if kind == "secret":
@@ -154,7 +165,7 @@ def _cached(key: bytes, kind: str, text: str) -> str:
 
 def replace_all(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and (kind, original, surrogate, start in the new text) of each."""
-    if not _WORTH.search(text):
+    if not worth_searching(text):
         return text, []
     out, found, at, size = [], [], 0, 0
     for m in PATTERN.finditer(text):

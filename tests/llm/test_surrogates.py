@@ -44,6 +44,29 @@ def test_over_a_table(spark):
     assert docs.limit(0).count() == 0
 
 
+#: People and numbers made up for the test, in the forms they are written in.
+PEOPLE = """John Smith|Mary Brown|Pierre Dupont|Jürgen Klein|Katarzyna Nowak|Giulia Rossi|Miguel de la Cruz|Vincent van Berg|John F. Miller|Jean-Luc Moreau|Siobhan O'Neill|Ian McGregor|Mary Ann Lee|Дмитрий
+Соколов|Наталья Петрова|Emma Wilson|Lars Eriksson|Mehmet Yılmaz|Priya Sharma|Ahmed Hassan|Chloé Lefèvre|Carlos García|Ulrike Schäfer|Hannah Clark|Tyrone Banks|Hiroshi Tanaka|Joana Silva|Pekka Virtanen|Zoltán Nagy|Sergey Ivanov|Brigitte
+Lambert|Olivia Jones|Wolfgang Huber|Lucía Fernández|Matteo Ricci|Agnieszka Wójcik|Kevin Murphy|Stephanie Meyer|Nicolas Girard|Екатерина Смирнова""".replace("\n", " ").split("|")
+PHONES = """+49 30 12 34 56|+33 6 12 34 56 78|+33 (0)6 12 34 56 78|+33612345678|+1 614 555 8001|+1 (614) 555-8001|(614) 555-8001|614-555-8001|+44 20 7946 0958|+45 12 34 56 78|+7 912 345-67-89|+39 06 1234 5678|+358 9 123 456|+34 612 345 678""".split("|")
+
+
+def test_labelled_texts():
+    hidden = lambda value, kind: [e["original"] for e in replace_all(f"then we met {value} in town", KEY)[1] if e["kind"] == kind] == [value]
+    assert [p for p in PHONES if not hidden(p, "phone")] == []
+    assert sum(hidden(p, "name") for p in PEOPLE) >= 0.85 * len(PEOPLE)
+
+
 def test_texts_that_are_not_searched_hold_nothing():
-    for value in ["Call +49 30 12 34 56 today", *re.split(r"[,;] | (?=[a-z])", TEXT)]:  # made up for the test
+    for value in ["Call +49 30 12 34 56 today", *PEOPLE, *PHONES, *re.split(r"[,;] | (?=[a-z])", TEXT)]:
         assert len(replace_all(value, KEY)[1]) == len(list(PATTERN.finditer(value))), value
+
+
+def test_a_number_keeps_its_surrogate_in_other_punctuation():
+    new = {re.sub(r"\D", "", replace_all(f"call {p} today", KEY)[0]) for p in ("+33 6 12 34 56 78", "+33612345678", "+336 1234-5678")}
+    assert len(new) == 1 and new.pop().startswith("33")
+
+
+def test_each_first_name_has_one_group():
+    names = [n for group in FIRST_NAMES.values() for n in group]
+    assert len(names) == len(set(names))
