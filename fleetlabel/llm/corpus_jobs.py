@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, line_dedup, surrogates, token_counts, url_rules
+from fleetlabel.llm import bpe_codec, chat_format, contamination, exact_dedup, jaccard_join, language_id, line_dedup, packing, ranked_search, surrogates, token_counts, url_rules, whitening
 from fleetlabel.llm.url_rules import ALLOW, BLOCK, HostPathRule
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources.tables import read_table
@@ -101,3 +101,19 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_bpe_round_trips(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return bpe_codec.round_trip_digests(read_table(spark, root, "documents"), byte_vocabulary())
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most in their words."""
+    return ranked_search.search(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), new_run_dir(spark, "ranked_search"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(spark, read_table(spark, root, "embeddings"), new_run_dir(spark, "whitening"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The training sequence and place in it of every document, or of its pieces."""
+    return packing.pack_documents(spark, read_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                  new_run_dir(spark, "packing"))
