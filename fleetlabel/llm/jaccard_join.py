@@ -14,12 +14,15 @@ prefix of each, under one global order of shingles, must already show it.
 Counting is done with the compressed exchange of ``fingerprints``, and so is finding the index
 entries that more than one document has.  Documents with equal sets are one node from the start.
 
-Large groups of near copies come first: in each star round every node of a crowded index entry
-is tried against one node that heads many of its entries, and links merge components.  Then all
-remaining candidates between different components are counted.  Since a prefix lists the
+Crowded index entries come first.  The node closest to all others of an entry heads a family, and every
+node is compared with its head once.  Two members of a family are similar only if their differences from the
+head agree in large part, so members are matched by the rarest of these differences, not by what the whole
+family has in common.  Families of thousands of near copies thus never become all their pairs.
+
+Then candidates from different families and different components are counted.  Since a prefix lists the
 lowest hashes of its set, the number of entries that two nodes share tells most accidental
 candidates from similar sets; the rest is verified on the full sets.  No link is lost that could
-join two components, yet a group of thousands of near copies never becomes all its pairs.
+join two components.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlabel.llm.fingerprints import fingerprint_bits, frequent_fingerprints
@@ -44,8 +47,10 @@ SIMILAR = 80
 FREQUENT_ABOVE = 50
 #: The list of frequent shingles never exceeds this: the class border rises with the corpus.
 MOST_FREQUENT = 1 << 22
-#: Star rounds go on while at least one in this many of their pairs is a link.
+#: Families are formed in rounds while at least one in this many nodes still finds one.
 WORTHWHILE = 10
+#: Least similarity to the head of a family, in percent.
+RELATED = 50
 #: An index entry with more nodes is crowded.
 CROWDED_ABOVE = 24
 #: Documents to verify are found by a broadcast of their keys up to this many, by a shuffle above.
@@ -172,22 +177,31 @@ def _sets(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.col(text).alias("text")).mapInArrow(run, "node long, hashes binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, keep_below: int) -> DataFrame:
+    """(a, b, n, similar, difference) for the pairs (a, b) of sets with a similarity of at least ``keep_below`` percent.
+
+    ``n`` is the size of ``a``; ``difference`` holds what only one of the two sets has, unless only similar pairs are asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
+            keep, rows = [], []
+            for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 both = np.concatenate([x, y])
                 both.sort()
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= SIMILAR * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                twice = both[1:] == both[:-1]
+                shared = int(np.count_nonzero(twice))
+                if 100 * shared >= keep_below * (len(both) - shared):
+                    once = ~(np.append(twice, False) | np.append(False, twice)) if keep_below < SIMILAR else np.zeros(len(both), bool)
+                    keep.append(i)
+                    rows.append((len(x), 100 * shared >= SIMILAR * (len(both) - shared), both[once].view(np.int64)))
+            if keep:
+                n, similar, difference = zip(*rows)
+                yield pa.RecordBatch.from_arrays([*batch.select(["a", "b"]).take(pa.array(keep)).columns, pa.array(n, pa.int64()), pa.array(similar),
+                                                  pa.array(difference, pa.list_(pa.int64()))], ["a", "b", "n", "similar", "difference"])
 
     return (pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "x", "y").mapInArrow(run, "a long, b long, n long, similar boolean, difference array<long>"))
 
 
 def _shared_postings(spark: SparkSession, postings: DataFrame, work_dir: str) -> DataFrame:
@@ -206,29 +220,60 @@ def _shared_postings(spark: SparkSession, postings: DataFrame, work_dir: str) ->
 _SIZE_FITS = f"{SIMILAR} * greatest(n, m) <= 100 * least(n, m)"
 
 
-def _star_pairs(labelled: DataFrame) -> DataFrame:
-    """Each node of another component with the node that heads most of its entries."""
-    heads = labelled.groupBy("signature").agg(F.min(F.struct("label", "node", "n")).alias("head"))
-    return (labelled.join(heads, "signature").filter("label > head.label").withColumn("m", F.col("head.n")).filter(_SIZE_FITS)
+def _heads(crowded: DataFrame) -> DataFrame:
+    """(a, b): each node with the node that heads most of its entries.
+
+    An entry is headed by the node whose entries hold the most nodes in all: of a family of
+    changed copies, that is the one closest to all others."""
+    reach = crowded.groupBy("node").agg(F.sum("size").alias("reach"))
+    heads = crowded.join(reach, "node").groupBy("signature").agg(F.max(F.struct("reach", "node", "n")).alias("head"))
+    return (crowded.join(heads, "signature").filter("node != head.node").withColumn("m", F.col("head.n")).filter(_SIZE_FITS)
             .groupBy(F.col("node").alias("a"), F.col("head.node").alias("b")).count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
 
 
-def _remaining_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs of different components that share enough entries to be similar.
+def _links_in_families(members: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a family of which at least one is not similar to the head.
+
+    ``members`` are rows of ``_compared`` with the head as ``b``.  Let members x and y differ from the head in p and q
+    shingles.  They differ from each other in p + q - 2s, where s of the differences are the same.  If x is not similar to the
+    head but to y, it follows that s > q * (1 - t) / 2, where t is the largest part of the summed sizes in which similar
+    sets differ.  So x has one of the rarest q - s + 1 differences of y."""
+    most = (100 - SIMILAR) / (100 + SIMILAR)
+    found = members.select(F.col("b").alias("head"), F.col("a").alias("node"), "similar", F.size("difference").alias("q"), F.explode("difference").alias("shingle"))
+    common = found.groupBy("head", "shingle").agg(F.count("*").alias("holders"))
+    order = Window.partitionBy("head", "node").orderBy("holders", "shingle")
+    found = found.join(common, ["head", "shingle"]).withColumn("place", F.row_number().over(order)).filter("holders > 1")
+    listed = found.filter(f"place <= q - floor(q * {(1 - most) / 2})").select("head", "shingle", F.col("node").alias("b"))
+    pairs = found.filter("NOT similar").select("head", "shingle", F.col("node").alias("a")).join(listed, ["head", "shingle"]).filter("a != b").select("a", "b").distinct()
+    side = lambda name, n, d: members.select(F.col("a").alias(name), F.col("n").alias(n), F.col("difference").alias(d))
+    apart = "(size(d) + size(e) - 2 * size(array_intersect(d, e)))"
+    return (pairs.join(side("a", "n", "d"), "a").join(side("b", "m", "e"), "b")
+            .filter(f"{100 + SIMILAR} * {apart} <= {100 - SIMILAR} * (n + m)").select("a", "b"))
+
+
+def _remaining_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs of different components and families that share enough entries to be similar.
 
     Take the set whose prefix ends first: the other set lists every common shingle up to there,
     so what is not shared is lacking.  A pure prefix holds ``need`` shingles; of those, similar
     sets of sizes n and m share all but n minus the least overlap.  A pure prefix ends before
-    one that reaches the frequent shingles; of two of those, any shared entry counts."""
-    other = labelled.select("signature", F.col("node").alias("b"), F.col("n").alias("m"), F.col("pure").alias("pure_b"),
-                            F.col("label").alias("label_b"))
-    overlap = f"ceil({SIMILAR} * (n + m) / {100 + SIMILAR})"
+    one that reaches the frequent shingles; of two of those, any shared entry counts.
+
+    The largest family of an entry only meets the nodes outside it."""
+    main = (entries.groupBy("signature", "head").count().groupBy("signature").agg(F.max(F.struct("count", "head")).alias("main"))
+            .select("signature", F.col("main.head").alias("main")))
+    entries = entries.join(main, "signature").withColumn("inside", F.col("head") == F.col("main")).drop("main")
+    other = entries.toDF(*[c if c == "signature" else f"{c}_b" for c in entries.columns])
+    overlap = f"ceil({SIMILAR} * (n + n_b) / {100 + SIMILAR})"
     least = lambda n: f"({overlap} - ceil({SIMILAR} * {n} / 100) + 1)"
-    return (labelled.withColumnRenamed("node", "a").join(other, "signature").filter("a < b AND label != label_b").filter(_SIZE_FITS)
-            .groupBy("a", "b", "n", "m", "pure", "pure_b").agg(F.count("*").alias("shared"))
-            .filter(f"""shared >= CASE WHEN pure AND pure_b THEN least({least('n')}, {least('m')})
-                                       WHEN pure THEN {least('n')} WHEN pure_b THEN {least('m')} ELSE 1 END""")
+    return (entries.filter("NOT inside").join(other, "signature")
+            .filter("(inside_b OR node < node_b) AND label != label_b AND head != head_b").filter(_SIZE_FITS.replace("m)", "n_b)"))
+            .select(*[F.when(F.col("node") < F.col("node_b"), F.col(x)).otherwise(F.col(y)).alias(name) for name, x, y in
+                      [("a", "node", "node_b"), ("b", "node_b", "node"), ("n", "n", "n_b"), ("n_b", "n_b", "n"), ("pure", "pure", "pure_b"), ("pure_b", "pure_b", "pure")]])
+            .groupBy("a", "b", "n", "n_b", "pure", "pure_b").agg(F.count("*").alias("shared"))
+            .filter(f"""shared >= CASE WHEN pure AND pure_b THEN least({least('n')}, {least('n_b')})
+                                       WHEN pure THEN {least('n')} WHEN pure_b THEN {least('n_b')} ELSE 1 END""")
             .select("a", "b"))
 
 
@@ -251,8 +296,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, work_dir: str, text: s
     discard_run_dir(spark, f"{work_dir}/postings")
     groups = nodes.filter("n_shingles > 0").groupBy("n_shingles", "key1", "key2").agg(F.min("id").alias("id"))
 
-    def verify(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar ones among ``pairs`` (a, b); only their documents are read again."""
+    def compare(pairs: DataFrame, name: str, keep_below: int) -> DataFrame:
+        """``_compared`` for ``pairs``; only their documents are read again."""
         pairs = save(pairs, f"pairs_{name}")
         ends = pairs.select(F.col("a").alias("key1")).union(pairs.select("b")).distinct()
         wanted = save(groups.join(ends, "key1").select(F.col("id").alias("wanted")), f"wanted_{name}")
@@ -260,29 +305,37 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, work_dir: str, text: s
             wanted = F.broadcast(wanted)
         found = docs.select(F.col(key).alias("wanted"), F.col(text).alias("text")).join(wanted, "wanted", "left_semi")
         sets = save(_sets(found, "text").dropDuplicates(["node"]), f"sets_{name}")
-        links = save(_verified(pairs, sets), f"links_{name}")
+        compared = save(_compared(pairs, sets, keep_below), f"compared_{name}")
         discard_run_dir(spark, f"{work_dir}/sets_{name}")
-        return links
+        return compared
 
-    labels, links = None, spark.createDataFrame([], "a long, b long")
-    stars = True
+    sizes = postings.groupBy("signature").agg(F.count("*").alias("size")).filter(F.col("size") > CROWDED_ABOVE)
+    crowded = save(postings.join(sizes, "signature"), "crowded")
+    members = spark.createDataFrame([], "a long, b long, n long, similar boolean, difference array<long>")
+    links = members.select("a", "b")
     for i in itertools.count():
-        labelled = postings.withColumn("label", F.col("node"))
-        if labels is not None:
-            labelled = postings.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-        # Only entries whose nodes are in different components still matter, now and later.
-        still_open = (labelled.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-                      .filter("low < high").select("signature", "size"))
-        labelled = save(labelled.join(still_open, "signature"), f"open_{i}")
-        postings = labelled.drop("label", "size")
-        pairs = _star_pairs(labelled.filter(F.col("size") > CROWDED_ABOVE)) if stars else _remaining_pairs(labelled)
-        found = verify(pairs, str(i))
-        links = links.unionByName(found)
-        labels = component_labels(spark, links, f"{work_dir}/components_{i}")
-        if not stars:
+        left = crowded.join(members.selectExpr("a AS node").union(members.selectExpr("b")).distinct(), "node", "left_anti")
+        found = compare(_heads(left), str(i), RELATED)
+        links = links.unionByName(found.filter("similar").select("a", "b"))
+        # The head of a family is no member of another one.
+        members = members.unionByName(found.join(found.select(F.col("b").alias("a")).distinct(), "a", "left_anti"))
+        if found.count() * WORTHWHILE <= spark.read.parquet(f"{work_dir}/pairs_{i}").count():
             break
-        tried = spark.read.parquet(f"{work_dir}/pairs_{i}").count()
-        stars = tried > 0 and found.count() * WORTHWHILE >= tried
+    discard_run_dir(spark, f"{work_dir}/crowded")
+    links = save(links.unionByName(_links_in_families(members)), "family_links")
+    labels = save(component_labels(spark, links, f"{work_dir}/family_components"), "labels")
+
+    families = members.selectExpr("a AS node", "b AS head").unionByName(members.selectExpr("b AS node", "b AS head").distinct())
+    known = save(labels.join(families, "node", "full"), "known")
+    entries = save(postings.join(known, "node", "left").select("signature", "node", "n", "pure", F.coalesce("component", "node").alias("label"),
+                                                               F.coalesce("head", "node").alias("head")), "labelled")
+    discard_run_dir(spark, f"{work_dir}/shared")
+    # Only entries whose nodes are in different components and families still matter.
+    apart = (entries.groupBy("signature").agg(*[f(c) for c in ("label", "head") for f in (F.min, F.max)])
+             .filter("`min(label)` < `max(label)` AND `min(head)` < `max(head)`").select("signature"))
+    links = links.unionByName(compare(_remaining_pairs(entries.join(apart, "signature")), "rest", SIMILAR).select("a", "b"))
+    discard_run_dir(spark, f"{work_dir}/labelled")
+    labels = component_labels(spark, links, f"{work_dir}/components")
 
     # A component of nodes is named after its smallest document.
     named = save(groups.join(labels, groups["key1"] == labels["node"], "left")
