@@ -12,7 +12,6 @@ Decoding copies byte ranges out of one buffer that holds all tokens end to end.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -24,14 +23,16 @@ from pyspark.sql import functions as F
 
 from fleetlabel.llm.byte_bpe import Vocabulary, load_vocabulary
 from fleetlabel.llm.token_counts import text_slices
+from fleetlabel.llm.worker_slot import hold
 
 
 class Encoder:
-    """Text -> token ids.  Remembers up to ``remembered`` distinct pre-tokens."""
+    """Text -> token ids.  What it remembers of pre-tokens and of token pairs takes about ``remembered_bytes`` each."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 300_000):
-        self.vocabulary, self.remembered = vocabulary, remembered
+    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = 24 << 20):
+        self.vocabulary, self.remembered_bytes = vocabulary, remembered_bytes
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.merges = vocabulary.merges
         # How each token came about: (rank, left part, right part); single bytes have rank -1.
         self.born = {merged: (rank, *pair) for pair, (rank, merged) in reversed(self.merges.items())}
@@ -46,6 +47,7 @@ class Encoder:
         self.shorter = {i: next((reachable[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in reachable), -1)
                         for t, i in reachable.items()}
         self.length = [len(t) for t in vocabulary.tokens]
+        self.longest = max(map(len, reachable))
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` apart when they meet.
@@ -70,10 +72,11 @@ class Encoder:
 
     def encode_piece(self, piece: bytes) -> list[int]:
         text, end = piece.decode("latin-1"), len(piece)
-        longest, shorter, length, fits = self.automaton.iter_long, self.shorter, self.length, self.fits
+        # Only as much text as the longest token is searched, so a step costs the same in a word of any length.
+        longest, reach, shorter, length, fits = self.automaton.iter_long, self.longest, self.shorter, self.length, self.fits
         ids: list[int] = []
         dead = bytearray(end + 1)
-        at, token = 0, next(longest(text))[1][1]
+        at, token = 0, next(longest(text[:reach]))[1][1]
         while True:
             after = at + length[token]
             ok = not dead[after]
@@ -81,14 +84,14 @@ class Encoder:
                 pair = ids[-1] << 32 | token
                 ok = fits.get(pair)
                 if ok is None:
-                    if len(fits) > 2_000_000:
+                    if len(fits) * 120 > self.remembered_bytes:
                         fits.clear()
                     ok = fits[pair] = self.compatible(ids[-1], token)
             if ok:
                 ids.append(token)
                 if after == end:
                     return ids
-                at, token = after, next(longest(text, after))[1][1]
+                at, token = after, next(longest(text[after:after + reach]))[1][1]
                 continue
             token = shorter[token]
             while token < 0:  # nothing fits here: shorten the token before
@@ -100,10 +103,12 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         pieces, special = self.vocabulary.split(text)
         known = self.known
-        if len(known) > self.remembered:
+        if self.known_bytes > self.remembered_bytes:
             known.clear()
+            self.known_bytes = 0
         for piece in set(pieces).difference(known):
             known[piece] = np.array(self.encode_piece(piece.encode()), np.uint32).tobytes()
+            self.known_bytes += 2 * len(piece) + len(known[piece]) + 200
         if not special:
             return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32)
         parts, start = [], 0
@@ -127,16 +132,13 @@ class Decoder:
         return self.bytes[source].tobytes().decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=1)
-def codec(vocabulary_path: str) -> tuple[Encoder, Decoder]:
-    """One per Python worker, so what it remembers serves all tasks of that worker."""
-    vocabulary = load_vocabulary(vocabulary_path)
-    return Encoder(vocabulary), Decoder(vocabulary)
+def codec(vocabulary_path: str) -> tuple[Encoder, Decoder, list[str]]:
+    """Encoder, decoder and all ids in decimal; one set per Python worker, so what it remembers serves all tasks of a job."""
+    def make() -> tuple[Encoder, Decoder, list[str]]:
+        vocabulary = load_vocabulary(vocabulary_path)
+        return Encoder(vocabulary), Decoder(vocabulary), [str(i) for i in range(len(vocabulary.tokens))]
 
-
-@functools.lru_cache(maxsize=1)
-def _decimals(vocabulary_path: str) -> list[str]:
-    return [str(i) for i in range(len(load_vocabulary(vocabulary_path).tokens))]
+    return hold(("codec", vocabulary_path), make)
 
 
 def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -148,7 +150,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, text: str = "text", id_c
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = codec(vocabulary_path)
+        encoder, _, _ = codec(vocabulary_path)
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 ids = [encoder.encode(t) for t in texts]
@@ -168,7 +170,7 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, id_column: str = "doc_i
     kind = encoded.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, decoder = codec(vocabulary_path)
+        _, decoder, _ = codec(vocabulary_path)
         for batch in batches:
             lists = batch.column(1)
             texts = [decoder.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists]
@@ -188,8 +190,7 @@ def round_trip_digests(docs: DataFrame, vocabulary_path: str, text: str = "text"
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = codec(vocabulary_path)
-        decimal = _decimals(vocabulary_path)
+        encoder, decoder, decimal = codec(vocabulary_path)
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 counts, of_ids, of_texts = [], [], []

@@ -6,7 +6,6 @@ Merges never cross a pre-token, so counting and encoding work on distinct pre-to
 
 from __future__ import annotations
 
-import functools
 import json
 from dataclasses import dataclass
 
@@ -46,7 +45,6 @@ class Vocabulary:
         return pieces, found
 
 
-@functools.lru_cache(maxsize=2)
 def load_vocabulary(path: str) -> Vocabulary:
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Values that a partition gathers before it sends them.
-SEND_AT = 2_000_000
+SEND_AT = 1_000_000
 #: Values that one owner should receive at most, on average.
-PER_OWNER = 4_000_000
+PER_OWNER = 2_000_000
 
 
 def encode_sorted(values: np.ndarray) -> bytes:

@@ -8,6 +8,8 @@ The language with the highest sum wins.
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlabel.llm.worker_slot import hold
+
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 _WORD = regex.compile(r"\p{L}+")
@@ -27,7 +31,7 @@ class LanguageModel:
     prior: np.ndarray                       #: log share of each language's words
     words: dict[str, np.ndarray]            #: word -> log frequency per language
     grams: dict[str, np.ndarray]            #: n-gram -> log frequency per language, among grams of its length
-    remembered: int = 300_000               #: distinct words whose scores a worker keeps
+    remembered: int = 100_000               #: distinct words whose scores a worker keeps
     _rows: dict[str, int] = field(default_factory=dict, repr=False)
     _scores: np.ndarray | None = field(default=None, repr=False)
 
@@ -111,9 +115,12 @@ def identify_language(model: LanguageModel, text: str = "text") -> Column:
     ``lang_pred`` is a language of the model, or ``und`` with score 0 for a NULL text or one
     without a letter.  Ties go to the first language in text order.
     """
+    packed, name = pickle.dumps(model), uuid.uuid4().hex
+
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [model.identify(t.as_py()) for t in texts]
+        own = hold(("language", name), lambda: pickle.loads(packed))
+        found = [own.identify(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
             ["lang_pred", "score"])

@@ -12,7 +12,6 @@ What remains is packed by best fit, longest pieces first.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlabel.llm.token_counts import text_slices
+from fleetlabel.llm.worker_slot import hold
 
 #: A filling: how many pieces of each length go into one sequence, longest first.
 Filling = tuple[tuple[int, int], ...]
@@ -206,19 +206,13 @@ class WordEncoder:
         return b"".join(map(known.__getitem__, words))
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> WordEncoder:
-    """One per Python worker."""
-    return WordEncoder(tokenizer_path)
-
-
 def _pieces(docs: DataFrame, tokenizer_path: str, text: str, key: str, capacity: int, end_id: int) -> DataFrame:
     """(id, piece, start, length, ids_crc32, task, nth): ``nth`` counts the pieces of a length within its task."""
     kind = docs.schema[key].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = _encoder(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        encoder, task, seen = hold(("words", tokenizer_path), lambda: WordEncoder(tokenizer_path)), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for first, texts in text_slices(batch.column(1)):
                 rows = []

@@ -9,7 +9,6 @@ its own, so merging all places of the lowest pair together gives the tokenizer's
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlabel.llm.byte_bpe import Vocabulary, load_vocabulary
+from fleetlabel.llm.worker_slot import hold
 
 _NO_PAIR = np.int64(1 << 40)
 
@@ -109,10 +109,9 @@ class TokenCounter:
         return [sum(map(known.__getitem__, pieces)) + len(special) for pieces, special in split]
 
 
-@functools.lru_cache(maxsize=1)
 def _counter(vocabulary_path: str) -> TokenCounter:
-    """One per Python worker, so what it remembers serves all tasks of that worker."""
-    return TokenCounter(load_vocabulary(vocabulary_path))
+    """One per Python worker, so what it remembers serves all tasks of a job."""
+    return hold(("counter", vocabulary_path), lambda: TokenCounter(load_vocabulary(vocabulary_path)))
 
 
 def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, list[str]]]:
