@@ -238,14 +238,18 @@ def _links_in_families(members: DataFrame) -> DataFrame:
     ``members`` are rows of ``_compared`` with the head as ``b``.  Let members x and y differ from the head in p and q
     shingles.  They differ from each other in p + q - 2s, where s of the differences are the same.  If x is not similar to the
     head but to y, it follows that s > q * (1 - t) / 2, where t is the largest part of the summed sizes in which similar
-    sets differ.  So x has one of the rarest q - s + 1 differences of y."""
+    sets differ.  So x has one of the rarest q - s + 1 differences of y.  With all differences of a family in one order, rarest
+    first, the first that x and y share must leave room for s of them in both lists."""
     most = (100 - SIMILAR) / (100 + SIMILAR)
-    found = members.select(F.col("b").alias("head"), F.col("a").alias("node"), "similar", F.size("difference").alias("q"), F.explode("difference").alias("shingle"))
+    found = members.select(F.col("b").alias("head"), F.col("a").alias("node"), "n", "similar", F.size("difference").alias("q"), F.explode("difference").alias("shingle"))
     common = found.groupBy("head", "shingle").agg(F.count("*").alias("holders"))
     order = Window.partitionBy("head", "node").orderBy("holders", "shingle")
     found = found.join(common, ["head", "shingle"]).withColumn("place", F.row_number().over(order)).filter("holders > 1")
-    listed = found.filter(f"place <= q - floor(q * {(1 - most) / 2})").select("head", "shingle", F.col("node").alias("b"))
-    pairs = found.filter("NOT similar").select("head", "shingle", F.col("node").alias("a")).join(listed, ["head", "shingle"]).filter("a != b").select("a", "b").distinct()
+    listed = (found.filter(f"place <= q - floor(q * {(1 - most) / 2})")
+              .select("head", "shingle", F.col("node").alias("b"), F.col("n").alias("m"), F.col("q").alias("q_b"), F.col("place").alias("place_b")))
+    enough = f"{100 + SIMILAR} * (q + q_b) - {100 - SIMILAR} * (n + m) <= {2 * (100 + SIMILAR)} * (1 + least(q - place, q_b - place_b))"
+    pairs = (found.filter("NOT similar").withColumnRenamed("node", "a").join(listed, ["head", "shingle"])
+             .filter(f"a != b AND {enough}").select("a", "b").distinct())
     side = lambda name, n, d: members.select(F.col("a").alias(name), F.col("n").alias(n), F.col("difference").alias(d))
     apart = "(size(d) + size(e) - 2 * size(array_intersect(d, e)))"
     return (pairs.join(side("a", "n", "d"), "a").join(side("b", "m", "e"), "b")
