@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 FINGERPRINT = ("_fp_a", "_fp_b")
 
@@ -40,6 +40,9 @@ def _null_places(value: Column, kind: DataType) -> Column:
     """Booleans in the shape of ``value`` that tell its NULLs, and so its lengths, apart."""
     if isinstance(kind, ArrayType):
         return F.struct(value.isNull(), F.transform(value, lambda x: _null_places(x, kind.elementType)))
+    if isinstance(kind, MapType) and isinstance(kind.valueType, StringType):
+        # Values in one text, NULL as a character that texts don't hold; the values are hashed beside it.
+        return F.struct(value.isNull(), F.size(value), F.array_join(value["value"], "|", "\0"))
     if isinstance(kind, MapType):
         entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
         return _null_places(value, ArrayType(entry))

@@ -261,6 +261,68 @@ GROUP BY esn, trip_no
 """
 
 
+def city_trip_flows(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Trips and engines between each origin and destination city.
+
+    Trips are those of ``engine_trips``.  A trip begins where its first heartbeat in a known province was sent and
+    ends where the last one was; without any, all four places are NULL.  Where one moment has several places, the
+    lowest province and city count."""
+    raw = t.read_table(spark, root, t.HEARTBEATS)
+    sent = raw.where(has_text(F.col("h64")) & F.col("h6").isNotNull())
+    trips = segment_trips(sent.select(F.col("h64").alias("esn"), "h6"), "esn", "h6", gap_minutes)
+    cells = grids.with_grid_keys(sent).select(F.col("h64").alias("esn"), "h6", "lat_key", "lgt_key").distinct()
+    # An unnamed city comes after all others.
+    place = F.struct("province", F.col("city").isNull().alias("unnamed"), "city")
+    placed = (grids.join_admin_area(cells, t.read_table(spark, root, t.GEO_GRID)).where("province IS NOT NULL")
+              .groupBy("esn", "h6").agg(F.min(place).alias("place")))
+    ends = (trips.join(placed, ["esn", "h6"], "left").withColumn("at", F.when(F.col("place").isNotNull(), F.col("h6")))
+            .groupBy("esn", "trip_no").agg(F.min_by("place", "at").alias("origin"), F.max_by("place", "at").alias("destination")))
+    return (ends.groupBy(*[F.col(f"{end}.{part}").alias(f"{end}_{part}") for end in ("origin", "destination") for part in ("province", "city")])
+            .agg(F.count("*").alias("trips"), F.count_distinct("esn").alias("engines")))
+
+
+CITY_TRIP_FLOWS_SQL = f"""
+WITH points AS (SELECT DISTINCT h64 AS esn, h6 AS t, {q.key3('h56')} AS lat_key, {q.key3('h57')} AS lgt_key FROM heartbeat_raw
+                WHERE h64 IS NOT NULL AND h64 <> '' AND h6 IS NOT NULL),
+times AS (SELECT DISTINCT esn, t FROM points),
+trips AS (SELECT esn, t, sum(start) OVER (PARTITION BY esn ORDER BY t) AS trip_no FROM (
+    SELECT esn, t, CASE WHEN t - lag(t) OVER (PARTITION BY esn ORDER BY t) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS start FROM times)),
+placed AS (SELECT esn, trip_no, province, city,
+                  row_number() OVER (PARTITION BY esn, trip_no ORDER BY t, province, city NULLS LAST) AS from_start,
+                  row_number() OVER (PARTITION BY esn, trip_no ORDER BY t DESC, province, city NULLS LAST) AS from_end
+           FROM points JOIN trips USING (esn, t) JOIN geo_grid g ON lat_key = g.lat AND lgt_key = g.lgt WHERE province IS NOT NULL)
+SELECT o.province AS origin_province, o.city AS origin_city, d.province AS destination_province, d.city AS destination_city,
+       count(*) AS trips, count(DISTINCT esn) AS engines
+FROM (SELECT DISTINCT esn, trip_no FROM trips)
+LEFT JOIN (FROM placed WHERE from_start = 1) o USING (esn, trip_no) LEFT JOIN (FROM placed WHERE from_end = 1) d USING (esn, trip_no)
+GROUP BY ALL
+"""
+
+
+def engine_fault_episodes(spark: SparkSession, root: str, gap_hours: int = 24) -> DataFrame:
+    """Episodes of each fault code per engine: runs of reports with no gap over ``gap_hours``.
+
+    A heartbeat that doesn't list the fault ends nothing, because most list only what changed."""
+    raw = t.read_table(spark, root, t.HEARTBEATS).where(has_text(F.col("h64")) & F.col("h6").isNotNull() & (F.size("h151") > 0))
+    reports = raw.select(F.col("h64").alias("esn"), "h6", F.explode("h151").alias("fault")).where("fault.spn IS NOT NULL")
+    # An absent failure mode is a code of its own, and a NULL would match nothing.
+    code = F.struct("esn", "fault.spn", F.col("fault.fmi").isNull().alias("unset"), F.coalesce("fault.fmi", F.lit(0)).alias("fmi"))
+    episodes = summarize_trips(segment_trips(reports.select(code.alias("code"), "h6"), "code", "h6", gap_hours * 60), "code", "h6")
+    return episodes.select("code.esn", "code.spn", F.when(~F.col("code.unset"), F.col("code.fmi")).alias("fmi"), F.col("trip_no").alias("episode_no"),
+                           "start_time", "end_time", F.col("points").alias("reports"))
+
+
+ENGINE_FAULT_EPISODES_SQL = """
+SELECT esn, spn, fmi, CAST(episode_no AS INTEGER) AS episode_no, min(t) AS start_time, max(t) AS end_time, count(*) AS reports
+FROM (SELECT *, sum(start) OVER (PARTITION BY esn, spn, fmi ORDER BY t) AS episode_no FROM (
+        SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY esn, spn, fmi ORDER BY t) <= INTERVAL 24 HOUR THEN 0 ELSE 1 END AS start
+        FROM (SELECT DISTINCT esn, t, fault.spn AS spn, fault.fmi AS fmi
+              FROM (SELECT h64 AS esn, h6 AS t, unnest(h151) AS fault FROM heartbeat_raw WHERE h64 <> '' AND h6 IS NOT NULL)
+              WHERE fault.spn IS NOT NULL)))
+GROUP BY esn, spn, fmi, episode_no
+"""
+
+
 def active_fault_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per reporting day and active fault code (SPN, FMI): heartbeats listing the fault (a
     heartbeat listing it twice counts once) and distinct engines reporting it."""

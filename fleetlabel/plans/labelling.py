@@ -15,6 +15,8 @@ splits hot keys such as a depot cell or the busiest engine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def attach_engine(df: DataFrame, engines: DataFrame, esn_col: str = "h64", known
     return df.join(side, F.col(esn_col) == F.col("_e_esn"), how).drop("_e_esn")
 
 
-def pack_signals(labelled: DataFrame) -> DataFrame:
+def pack_signals(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled layout in 28 columns: box, vehicle and map signals become lists, in the order
-    of their raw fields and key numbers."""
+    of their raw fields and key numbers.  Columns in ``keep`` follow unchanged."""
     number = lambda s: int("".join(filter(str.isdigit, s.key or s.field)))
     lists = {"box_fields": [s for s in SIGNALS if s.field in ("h53", "h54", "h55")]}
     lists |= {name: sorted((s for s in SIGNALS if s.field == field), key=number)
@@ -64,12 +66,12 @@ def pack_signals(labelled: DataFrame) -> DataFrame:
     return labelled.select(*single(("h5", "h6", "h30", "h43", "h44")), packed["box_fields"],
                            *single(("h56", "h57", "h58", "h59", "h60", "h62", "h63", "h64")),
                            *[packed[c] for c in ("pc_signals", "pn_signals", "pi_signals", "vehicle_fields")],
-                           *LABEL_COLUMNS, "Active_Faults", "engine_model_group", "report_date")
+                           *LABEL_COLUMNS, "Active_Faults", "engine_model_group", "report_date", *keep)
 
 
 def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines: DataFrame,
-                     cells: DataFrame | None = None, known_only: bool = False) -> DataFrame:
-    """Label raw heartbeats: 150 columns in the labelled layout.
+                     cells: DataFrame | None = None, known_only: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Label raw heartbeats: 150 columns in the labelled layout, then the raw columns in ``keep``.
 
     ``known_only`` leaves out heartbeats whose engine is not in ``engines``.
 
@@ -81,7 +83,7 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
         cells = grids.combined_grid(geo, roads)
     located = grids.join_grid(keyed, cells, {"province": "province", "city": "city", "roadname": "roadname"})
     joined = attach_engine(located, engines, known_only=known_only)
-    decoded = decode_signals(joined, keep=_LABEL_INPUTS)
+    decoded = decode_signals(joined, keep=(*_LABEL_INPUTS, *keep))
     labelled = decoded.select(
         *[F.col(c) for c in decoded.columns if c != "Fuel_TANK_Level"],
         strip_percent(F.col("Fuel_TANK_Level")).alias("Fuel_TANK_Level"),
@@ -90,7 +92,7 @@ def label_heartbeats(raw: DataFrame, geo: DataFrame, roads: DataFrame, engines:
         climate_zone(F.col("province"), F.col("city"), event_month(F.col("Occurrence_Date_Time"))).alias("climate_zone"),
         report_date(F.col("Occurrence_Date_Time")).alias("report_date"),
     )
-    return labelled.select(*LABELLED_COLUMNS)
+    return labelled.select(*LABELLED_COLUMNS, *keep)
 
 
 def label_heartbeats_legacy(raw: DataFrame, geo: DataFrame, roads: DataFrame, day: str | Column,

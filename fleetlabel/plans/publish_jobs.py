@@ -1,5 +1,5 @@
 """Jobs that write tables: backfill runs, the layered engine master, the bucketed altitude
-table, the engine master CSV export, the latest-state table and the warehouse column names.
+table, the engine master CSV export and the latest-state table.
 
 Each job writes below a fresh folder of the session's shared work folder (``spark.checkpoint.dir``
 on a cluster) and returns what it wrote, read back.
@@ -8,8 +8,9 @@ on a cluster) and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from fleetlabel.plans.engine_jobs import DEFAULT_AS_OF, build_engine_master
 from fleetlabel.plans.engine_master import MASTER_COLUMNS, publish_engine_master
 from fleetlabel.plans.heartbeat_jobs import cell_lookup, engine_lookup
 from fleetlabel.plans import sql_rules as q
-from fleetlabel.plans.labelling import label_heartbeats, label_heartbeats_legacy, pack_signals
+from fleetlabel.plans.labelling import label_heartbeats, pack_signals
 from fleetlabel.plans.runs import run_backfill
 from fleetlabel.session import new_run_dir, unique_table_name
 from fleetlabel.sinks.tables import (
@@ -26,7 +27,6 @@ from fleetlabel.sinks.tables import (
     decode_partition_key,
     export_csv,
     normalize_column_name,
-    normalized_name_column,
     read_exported_csv,
     save_bucketed,
     save_layered_table as write_layered,
@@ -97,27 +97,6 @@ SAVE_LAYERED_TABLE_SQL = (
 )
 
 
-def normalize_legacy_column_names(spark: SparkSession, root: str) -> DataFrame:
-    """The legacy labelled layout's column names with their warehouse-safe forms."""
-    layout = label_heartbeats_legacy(t.read_table(spark, root, t.HEARTBEATS), t.read_table(spark, root, t.GEO_GRID),
-                                     t.read_table(spark, root, t.ROAD_GRID), DEFAULT_BACKFILL_DAY)
-    names = spark.createDataFrame([(i + 1, n) for i, n in enumerate(layout.columns)], "position int, name string")
-    return names.withColumn("normalized", normalized_name_column(F.col("name")))
-
-
-def _legacy_names_values() -> str:
-    from fleetlabel.plans.labelling import LEGACY_COLUMNS
-
-    return ", ".join(f"({i + 1}, {q.quote(n)})" for i, n in enumerate(LEGACY_COLUMNS))
-
-
-NORMALIZE_LEGACY_COLUMN_NAMES_SQL = f"""
-SELECT CAST(position AS INTEGER) AS position, name,
-       upper(regexp_replace(regexp_replace(name, '[()|/\\\\]', '', 'g'), '[ \\-]', '_', 'g')) AS normalized
-FROM (VALUES {_legacy_names_values()}) v(position, name)
-"""
-
-
 def save_bucketed_by_esn(spark: SparkSession, root: str, buckets: int = 3) -> DataFrame:
     """Write (esn, altitude, report_date = folder day) partitioned by day and bucketed by
     engine, and return the table's rows."""
@@ -150,35 +129,43 @@ LATEST_STATE_ORDER = ("last_time", "folder_day", "latitude", "longitude", "speed
 def engine_latest_state(spark: SparkSession, root: str, as_of: str = "2020-09-15 00:00:00", state_path: str | None = None) -> DataFrame:
     """One current-state row per engine, kept in a state table below ``state_path``.
 
-    The heartbeats are read once and reduced to each engine's latest row; that is what merging
-    the folder days one after another ends in, since a merge only ever keeps the newer row.  The
-    result is merged with the state of earlier runs and written as the next version, so readers
-    keep a complete table meanwhile and merging a day again changes nothing."""
+    Only folder days that no earlier run has merged are read, all at once: reduced to each engine's
+    latest row, that is what merging one after another ends in.  The result is a new copy of
+    the table.  A line in the list of runs, written last, makes it the current one, so an
+    interrupted run leaves no trace.  Times after ``as_of`` come from clocks that run ahead and are left out."""
+    state_path = state_path or new_run_dir(spark, "engine_latest_state")
+    runs = _state_runs(spark, state_path)
+    merged = sorted({day for r in runs for day in r["days"]})
     raw = t.read_table(spark, root, t.HEARTBEATS)
-    rows = raw.where(F.col("h64").isNotNull() & (F.col("h64") != "") & F.col("h6").isNotNull()
+    if merged:
+        raw = raw.where(~F.col("folder_day").isin(merged))
+    days = [r[0] for r in raw.select("folder_day").distinct().collect()]
+    newest = max(runs, key=lambda r: r["run"], default=None)
+    if newest and not days:
+        return spark.read.parquet(f"{state_path}/{newest['folder']}").select("esn", *LATEST_STATE_ORDER)
+    rows = raw.where(F.col("folder_day").isin(days) & F.col("h64").isNotNull() & (F.col("h64") != "") & F.col("h6").isNotNull()
                      & (F.col("h6") <= F.lit(as_of).cast("timestamp_ntz"))).select(
         F.col("h64").alias("esn"), F.col("h6").alias("last_time"), "folder_day",
         F.col("h56").alias("latitude"), F.col("h57").alias("longitude"), F.col("h63").alias("speed"))
-    kept = state_path is not None
-    state_path = state_path or new_run_dir(spark, "engine_latest_state")
-    state, version = (_latest_version(spark, state_path) if kept else None), 0
-    if state is not None:
-        version = state[1] + 1
-        state = state[0]
-    merge_state(state, rows, "esn", LATEST_STATE_ORDER[:2], LATEST_STATE_ORDER[2:]).write.parquet(f"{state_path}/version={version}")
-    return spark.read.parquet(f"{state_path}/version={version}").select("esn", *LATEST_STATE_ORDER)
+    state = spark.read.parquet(f"{state_path}/{newest['folder']}") if newest else None
+    folder = f"state-{uuid.uuid4().hex}"
+    merge_state(state, rows, "esn", LATEST_STATE_ORDER[:2], LATEST_STATE_ORDER[2:]).write.parquet(f"{state_path}/{folder}")
+    (spark.createDataFrame([(newest["run"] + 1 if newest else 0, folder, days)], _STATE_RUN).coalesce(1)
+     .write.mode("append").parquet(f"{state_path}/runs"))
+    return spark.read.parquet(f"{state_path}/{folder}").select("esn", *LATEST_STATE_ORDER)
+
+
+_STATE_RUN = "run long, folder string, days array<string>"
 
 
-def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
-    """The newest state below ``path`` and its number; None before the first run."""
+def _state_runs(spark: SparkSession, path: str) -> list[Row]:
+    """The finished runs of the state table below ``path``: number, folder and merged folder days."""
     try:
-        versions = spark.read.parquet(path)
+        return spark.read.schema(_STATE_RUN).parquet(f"{path}/runs").collect()
     except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    newest = versions.agg(F.max("version")).first()[0]
-    return None if newest is None else (spark.read.parquet(f"{path}/version={newest}"), newest)
+        return []
 
 
 ENGINE_LATEST_STATE_SQL = """

@@ -18,9 +18,31 @@ CASES = [
     (J.weekly_engine_activity, J.WEEKLY_ENGINE_ACTIVITY_SQL),
     (J.engine_trips, J.ENGINE_TRIPS_SQL),
     (J.active_fault_daily_counts, J.ACTIVE_FAULT_DAILY_COUNTS_SQL),
+    (J.engine_fault_episodes, J.ENGINE_FAULT_EPISODES_SQL),
+    (J.city_trip_flows, J.CITY_TRIP_FLOWS_SQL),
 ]
 
 
+def test_trip_flows_add_up_and_ignore_repeated_heartbeats(spark, sf001, tmp_path):
+    flows = sorted(map(tuple, J.city_trip_flows(spark, sf001).collect()), key=str)
+    assert sum(f[4] for f in flows) == J.engine_trips(spark, sf001).count()
+    raw = spark.read.parquet(f"{sf001}/heartbeat_raw.parquet")
+    raw.unionAll(raw).write.parquet(f"{tmp_path}/heartbeat_raw.parquet")
+    (tmp_path / "geo_grid.parquet").symlink_to(f"{sf001}/geo_grid.parquet")
+    assert sorted(map(tuple, J.city_trip_flows(spark, str(tmp_path)).collect()), key=str) == flows
+    episodes = lambda root: sorted(map(tuple, J.engine_fault_episodes(spark, root).collect()), key=str)
+    assert episodes(str(tmp_path)) == episodes(sf001)
+
+
+def test_fault_episodes_of_one_engine(spark, tmp_path):
+    hour = lambda h: datetime(2020, 8, 25 + h // 24, h % 24)
+    rows = [("e", hour(0), [(1, None, 0), (1, None, 5), (None, 3, 0)]), ("e", hour(3), None), ("e", hour(24), [(1, None, 0), (1, 0, 0)]),
+            ("e", hour(49), [(1, None, 0)]), ("", hour(50), [(1, 0, 0)]), ("e", None, [(1, 0, 0)]), ("e", hour(49), [(1, None, 7)])]
+    spark.createDataFrame(rows, "h64 string, h6 timestamp_ntz, h151 array<struct<spn:bigint,fmi:int,oc:int>>").write.parquet(f"{tmp_path}/heartbeat_raw.parquet")
+    found = {tuple(r) for r in J.engine_fault_episodes(spark, str(tmp_path)).collect()}
+    assert found == {("e", 1, None, 1, hour(0), hour(24), 2), ("e", 1, None, 2, hour(49), hour(49), 1), ("e", 1, 0, 1, hour(24), hour(24), 1)}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):

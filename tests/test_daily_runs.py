@@ -10,6 +10,7 @@ from fleetlabel.operators.identity import distinct_rows
 from fleetlabel.plans import activity_jobs as A
 from fleetlabel.plans import heartbeat_jobs as H
 from fleetlabel.plans import publish_jobs as P
+from fleetlabel.plans import reload_jobs as R
 from fleetlabel.plans import stream_jobs as S
 from fleetlabel.plans.labelling import pack_signals
 from fleetlabel.sinks import tables as sinks
@@ -118,3 +119,31 @@ def test_fuel_efficiency_leaves_out_resets(spark):
     root = tempfile.mkdtemp(prefix="fuel-")
     rows.write.parquet(t.table_path(root, t.HEARTBEATS))
     assert [tuple(r) for r in A.engine_fuel_efficiency_daily(spark, root).collect()] == [("7", "20200901", 150.0, 40.0, 1, 100 * 40 / 150)]
+
+
+def test_state_survives_empty_and_interrupted_runs(spark, odd):
+    raw = t.read_table(spark, odd, t.HEARTBEATS)
+    state = os.path.join(tempfile.mkdtemp(prefix="state-"), "latest")
+    unusable = _root_with(spark, odd, raw.filter("folder_day = '20200825' AND h6 IS NULL"), 1)
+    assert P.engine_latest_state(spark, unusable, state_path=state).collect() == []
+    raw.limit(3).write.parquet(f"{state}/state-unfinished")  # left by a run that never reached its last step
+    rest = _root_with(spark, odd, raw.filter("folder_day != '20200825'"), 1)
+    found = P.engine_latest_state(spark, rest, state_path=state)
+    assert_same(found, rest, P.ENGINE_LATEST_STATE_SQL)
+    # Merged days are not read again: nothing of them is needed any more.
+    assert normalised_rows(P.engine_latest_state(spark, _root_with(spark, odd, raw.filter("false"), 1), state_path=state).collect()) == normalised_rows(found.collect())
+
+
+def test_reloading_a_day_replaces_only_its_rows(spark, odd):
+    path = os.path.join(tempfile.mkdtemp(prefix="labelled-"), "table")
+    old, new = (R.labelled_folders(spark, odd, as_of) for as_of in ("2019-06-30", "2020-09-14"))
+    R.write_folders(old, path)
+    before = normalised_rows(R.read_folders(spark, path).collect())
+    assert before == normalised_rows(old.collect())
+    expected = normalised_rows(old.filter("folder_day != '20200825'").unionByName(new.filter("folder_day = '20200825'")).collect())
+    assert expected != before and len(expected) == len(before)
+    for _ in range(2):
+        assert normalised_rows(R.reload_day(spark, odd, path).collect()) == expected
+    with pytest.raises(Exception):
+        R.reload_day(spark, os.path.join(path, "nothing here"), path)
+    assert normalised_rows(R.read_folders(spark, path).collect()) == expected

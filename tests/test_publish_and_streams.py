@@ -30,12 +30,6 @@ def test_column_name_rule():
     assert normalize_column_name("Driver's_Demand_Engine_-_Percent_Torque") == "DRIVER'S_DEMAND_ENGINE___PERCENT_TORQUE"
 
 
-def test_legacy_names(spark, sf001):
-    rows = P.normalize_legacy_column_names(spark, sf001).collect()
-    assert len(rows) == 136 and [r.position for r in rows] == list(range(1, 137))
-    assert all(r.normalized == normalize_column_name(r.name) for r in rows)
-
-
 def test_engine_latest_state(spark, odd):
     assert_same(P.engine_latest_state(spark, odd), odd, P.ENGINE_LATEST_STATE_SQL)
 
@@ -163,10 +157,6 @@ def test_stream_dedupe_matches_reference_sql(spark, odd):
     assert_same(S.stream_dedupe_heartbeats(spark, odd), odd, S.STREAM_DEDUPE_HEARTBEATS_SQL)
 
 
-def test_legacy_names_match_reference_sql(spark, sf001):
-    assert_same(P.normalize_legacy_column_names(spark, sf001), sf001, P.NORMALIZE_LEGACY_COLUMN_NAMES_SQL)
-
-
 def test_stream_dedupe_with_retention(spark, odd):
     work = tempfile.mkdtemp(prefix="dedupe-retention-")
     raw = t.read_table(spark, odd, t.HEARTBEATS)
