@@ -179,7 +179,7 @@ class WordEncoder:
 
     A text is cut at blanks and line ends, and each distinct word goes to the library once."""
 
-    def __init__(self, tokenizer_path: str, remembered_bytes: int = 16 << 20):
+    def __init__(self, tokenizer_path: str, remembered_bytes: int = 160 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
