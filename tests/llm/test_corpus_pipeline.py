@@ -1,5 +1,7 @@
 """The corpus pipeline keeps every document that has text in a language."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -11,3 +13,19 @@ def test_labels_do_not_decide_what_stays(spark, lang):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_language(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Made-up documents: a copy, a near copy, a benchmark passage and a text without letters go; the others stay."""
+    rng = random.Random(14)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 8))) for _ in range(n))
+    docs = {i: text(80) for i in range(30)}
+    item = text(20)
+    docs |= {40: docs[3], 41: docs[4] + " end", 42: f"{text(50)} {item} {text(50)}", 43: "12 ...", 44: None}
+    rows = [(i, t, "en" if i % 2 else None, "web", len(t or "")) for i, t in docs.items()]
+    spark.createDataFrame(rows + rows[:2], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # Of exact copies the largest id stays, of near copies the smallest.
+    assert sorted(r.doc_id for r in found) == sorted(set(range(30)) - {3} | {40})
+    assert all(len(r.token_ids) for r in found)
