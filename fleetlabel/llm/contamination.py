@@ -119,10 +119,12 @@ def find_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, wo
     table = spark.sparkContext.broadcast(_bit_table(found.filter("slot = -1").select("value")))
     _document_rows(docs, text, key, table, parts).write.parquet(f"{work_dir}/windows")
     windows = spark.read.parquet(f"{work_dir}/windows")
-    candidates = (windows.filter("slot >= 0").join(found.filter("slot >= 0"), ["part", "slot", "value"]).select("id", "item").distinct())
-    shared = (windows.filter("slot = -1").select("id", "value").distinct()
-              .join(found.filter("slot = -1").select("item", "size", "value").distinct(), "value")
-              .groupBy("id", "item", "size").agg(F.count("*").alias("shared")).filter(f"100 * shared >= {CONTAINED} * size"))
-    return (shared.join(candidates, ["id", "item"], "left_semi")
+    # MinHash finds the candidates; shingles are counted for these pairs alone.
+    (windows.filter("slot >= 0").join(found.filter("slot >= 0"), ["part", "slot", "value"]).select("id", "item").distinct()
+     .write.parquet(f"{work_dir}/candidates"))
+    return (spark.read.parquet(f"{work_dir}/candidates")
+            .join(found.filter("slot = -1").select("item", "size", "value").distinct(), "item")
+            .join(windows.filter("slot = -1").select("id", "value").distinct(), ["id", "value"])
+            .groupBy("id", "item", "size").agg(F.count("*").alias("shared")).filter(f"100 * shared >= {CONTAINED} * size")
             .select(F.col("id").alias(key), F.col("item").alias(item_key), F.col("size").alias("item_shingles"),
                     F.col("shared").alias("shared_shingles"), (F.col("shared") / F.col("size")).alias("containment")))

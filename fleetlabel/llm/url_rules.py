@@ -42,9 +42,9 @@ class HostPathRule:
         return re.findall(r"[a-z0-9]+", host.lower()) + whole
 
     def regex(self) -> str:
-        """Applied to ``host`` + newline + ``path``."""
+        """Applied to ``host`` + ``#`` + ``path``; neither of the two can hold a ``#``."""
         host, slash, path = self.text.partition("/")
-        return rf"\A(?:[^\n]*\.)?{_quoted(host.lower())}\n{_quoted(slash + path)}"
+        return rf"\A(?:[^#]*\.)?{_quoted(host.lower())}#{_quoted(slash + path)}"
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: list[HostPathRule], patterns: list[Patte
     kind = "array<array<struct<rank:int,token:string,on:int,re:string,rule:string,verdict:string>>>"
     return (pages
             .withColumn("_tokens", _url_tokens(url))
-            .withColumn("_subject", F.concat("host", F.lit("\n"), "path"))
+            .withColumn("_subject", F.concat("host", F.lit("#"), "path"))
             .withColumn("_whole", F.translate(F.coalesce(F.col(url), F.lit("")), _UPPER, _LOWER))
             .withColumn("_index", F.from_json(F.lit(json.dumps(index)), kind))
             .withColumn("_hit", F.expr(f"""

@@ -13,7 +13,8 @@ TEXTS = ["The quick brown fox jumps over the lazy dog near the old river bank to
          "word " * 1500, "<|endoftext|> inside", "The quick brown fox jumps over the lazy dog near the old river bank today"]
 PAGES = [("https://www.Example.org/es/a?x=/en/1", "www.example.org", "/es/a", "example.org/es/", "block"), ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
          ("http://example.org", "example.org", "", None, "allow"), ("http://a.com/de/x#y", "a.com", "/de/x", "com/de/", "block"), ("http://a.com/fr/", "a.com", "/fr/", "com/fr/", "allow"),
-         ("http://my-org/", "my-org", "/", None, "allow"), (None, "", "", None, "allow"), ("example.org/es/", "", "", None, "allow"), ("http://org/", "org", "/", "org/", "allow")]
+         ("http://my-org/", "my-org", "/", None, "allow"), (None, "", "", None, "allow"), ("example.org/es/", "", "", None, "allow"), ("http://org/", "org", "/", "org/", "allow"),
+         ("http://a\n.b.org/\n", "a\n.b.org", "/\n", "org/", "allow")]
 
 
 @pytest.fixture(scope="module")
