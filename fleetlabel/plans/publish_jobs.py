@@ -10,8 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlabel.operators.state import merge_state
@@ -22,17 +21,19 @@ from fleetlabel.plans import sql_rules as q
 from fleetlabel.plans.labelling import label_heartbeats, pack_signals
 from fleetlabel.plans.runs import run_backfill
 from fleetlabel.session import new_run_dir, unique_table_name
+from fleetlabel.sinks.logs import append_log, read_log
 from fleetlabel.sinks.tables import (
     append_orc_table,
     decode_partition_key,
     export_csv,
+    insert_partitioned,
     normalize_column_name,
     read_exported_csv,
     save_bucketed,
     save_layered_table as write_layered,
 )
 from fleetlabel.sources import tables as t
-from fleetlabel.sources.heartbeats import PROVIDERS, folder_day
+from fleetlabel.sources.heartbeats import HEARTBEAT_SCHEMA, PROVIDERS, folder_day, scan_heartbeats, stamp_partition
 
 DEFAULT_BACKFILL_DAY = "2020-08-25"
 
@@ -78,6 +79,33 @@ def run_daily_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return pack_signals(labelled)
 
 
+def label_delivered_day(spark: SparkSession, root: str, delivered: str, day: str = DEFAULT_BACKFILL_DAY, as_of: str = DEFAULT_AS_OF,
+                        fmt: str = "orc") -> DataFrame:
+    """Label one day straight from the six providers' folders ``<provider>/<yyyyMMdd>`` below ``delivered``.
+
+    The lookups come from the tables below ``root``.  A provider without a folder fails the job."""
+    rows = scan_heartbeats(spark, delivered, PROVIDERS, day, fmt, HEARTBEAT_SCHEMA)
+    return pack_signals(label_heartbeats(rows, t.read_table(spark, root, t.GEO_GRID), t.read_table(spark, root, t.ROAD_GRID),
+                                         engine_lookup(spark, root, as_of), cells=cell_lookup(spark, root)))
+
+
+def append_day_altitudes(spark: SparkSession, root: str, day: str = DEFAULT_BACKFILL_DAY, table: str | None = None) -> DataFrame:
+    """Append (h64, h58) of one folder day to a table partitioned by ``report_date``, all stamped with that day; returns the day's partition.
+
+    The table is created when it does not exist.  Every run appends: a day that is run twice is there twice."""
+    stamp = folder_day(day)
+    raw = t.read_table(spark, root, t.HEARTBEATS).where(F.col("folder_day") == stamp)
+    name = table or unique_table_name("day_altitudes")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} (h64 STRING, h58 STRING, report_date STRING) USING parquet PARTITIONED BY (report_date) "
+                  f"LOCATION '{new_run_dir(spark, 'day_altitudes')}'")
+    insert_partitioned(stamp_partition(raw, ["h64", "h58"], stamp), name)
+    return spark.table(name).where(F.col("report_date") == stamp)
+
+
+APPEND_DAY_ALTITUDES_SQL = "SELECT h64, h58, folder_day AS report_date FROM heartbeat_raw WHERE folder_day = '20200825'"
+
+
 def save_layered_table(spark: SparkSession, root: str, database: str = "fleet_Primary",
                        table: str = "engine_master") -> DataFrame:
     """Write the engine master to its warehouse-layer location, partitioned by plant and
@@ -134,7 +162,7 @@ def engine_latest_state(spark: SparkSession, root: str, as_of: str = "2020-09-15
     the table.  A line in the list of runs, written last, makes it the current one, so an
     interrupted run leaves no trace.  Times after ``as_of`` come from clocks that run ahead and are left out."""
     state_path = state_path or new_run_dir(spark, "engine_latest_state")
-    runs = _state_runs(spark, state_path)
+    runs = read_log(spark, f"{state_path}/runs", _STATE_RUN)
     merged = sorted({day for r in runs for day in r["days"]})
     raw = t.read_table(spark, root, t.HEARTBEATS)
     if merged:
@@ -150,24 +178,13 @@ def engine_latest_state(spark: SparkSession, root: str, as_of: str = "2020-09-15
     state = spark.read.parquet(f"{state_path}/{newest['folder']}") if newest else None
     folder = f"state-{uuid.uuid4().hex}"
     merge_state(state, rows, "esn", LATEST_STATE_ORDER[:2], LATEST_STATE_ORDER[2:]).write.parquet(f"{state_path}/{folder}")
-    (spark.createDataFrame([(newest["run"] + 1 if newest else 0, folder, days)], _STATE_RUN).coalesce(1)
-     .write.mode("append").parquet(f"{state_path}/runs"))
+    append_log(spark, f"{state_path}/runs", _STATE_RUN, [(newest["run"] + 1 if newest else 0, folder, days)])
     return spark.read.parquet(f"{state_path}/{folder}").select("esn", *LATEST_STATE_ORDER)
 
 
 _STATE_RUN = "run long, folder string, days array<string>"
 
 
-def _state_runs(spark: SparkSession, path: str) -> list[Row]:
-    """The finished runs of the state table below ``path``: number, folder and merged folder days."""
-    try:
-        return spark.read.schema(_STATE_RUN).parquet(f"{path}/runs").collect()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-
-
 ENGINE_LATEST_STATE_SQL = """
 SELECT esn, last_time, folder_day, latitude, longitude, speed FROM (
     SELECT h64 AS esn, h6 AS last_time, folder_day, h56 AS latitude, h57 AS longitude, h63 AS speed,
