@@ -150,7 +150,7 @@ def top_cells_by_heartbeats(spark: SparkSession, root: str, k: int = 100) -> Dat
     counts = (keyed.where(F.col("lat_key").isNotNull() & (F.col("lat_key") != "")
                           & F.col("lgt_key").isNotNull() & (F.col("lgt_key") != ""))
               .groupBy("lat_key", "lgt_key").agg(F.count(F.lit(1)).alias("heartbeats")))
-    return top_k_with_ties(counts, [F.col("heartbeats").desc()], k)
+    return top_k_with_ties(counts, "heartbeats", k)
 
 
 TOP_CELLS_BY_HEARTBEATS_SQL = f"""

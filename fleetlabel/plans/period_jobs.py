@@ -1,4 +1,5 @@
-"""Active engines in any period, answered from small stored summaries instead of the heartbeats."""
+"""Engines over longer periods: how many were active, answered from small stored summaries, and how
+much fuel each uses compared with its peers."""
 
 from __future__ import annotations
 
@@ -7,7 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlabel.functions.dates import folder_day_date, report_date, compact_date
+from fleetlabel.functions.dates import compact_date, folder_day_date, report_date
+from fleetlabel.operators.medians import group_medians
+from fleetlabel.plans.activity_jobs import ENGINE_FUEL_EFFICIENCY_DAILY_SQL, engine_fuel_efficiency_daily
+from fleetlabel.plans.engine_jobs import ENGINE_NAMES_SQL, engine_names
 from fleetlabel.session import new_run_dir
 from fleetlabel.sources import tables as t
 
@@ -46,3 +50,29 @@ def active_engines_any_period(spark: SparkSession, root: str, first_date: str =
     summaries = new_run_dir(spark, "active_engine_summaries")
     add_active_engines(spark, root, summaries)
     return active_engines(spark, summaries, first_date, last_date)
+
+
+def fuel_use_against_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each engine's fuel per 100 km beside the median of the engines with the same name.
+
+    Distance and fuel are added up over all days first.  Engines that drove no distance or have
+    no name row are left out; one registered under several names counts once under each."""
+    usage = (engine_fuel_efficiency_daily(spark, root).groupBy("esn").agg(F.sum("distance_km").alias("distance_km"), F.sum("fuel_used").alias("fuel_used"))
+             .where("distance_km != 0").select("esn", "distance_km", (100 * F.col("fuel_used") / F.col("distance_km")).alias("fuel_per_100km")))
+    names = engine_names(spark, root).select(F.col("ESN").alias("_esn"), F.col("ENGINE_NAME").alias("engine_name")).distinct()
+    # One row per engine and name, written once because the medians and the result both read it.
+    path = new_run_dir(spark, "fuel_use")
+    usage.join(names, F.col("esn") == F.col("_esn")).drop("_esn").write.parquet(path)
+    engines = spark.read.parquet(path)
+    return engines.join(group_medians(engines, "engine_name", "fuel_per_100km"), "engine_name").select(
+        "esn", "engine_name", "distance_km", "fuel_per_100km", F.col("size").alias("peers"), F.col("median").alias("peer_median"),
+        F.when(F.col("median") != 0, F.col("fuel_per_100km") / F.col("median")).alias("ratio"))
+
+
+FUEL_USE_AGAINST_PEERS_SQL = f"""
+WITH usage AS (SELECT esn, sum(distance_km) AS distance_km, 100 * sum(fuel_used) / sum(distance_km) AS fuel_per_100km
+               FROM ({ENGINE_FUEL_EFFICIENCY_DAILY_SQL}) GROUP BY esn HAVING sum(distance_km) <> 0),
+engines AS (SELECT esn, engine_name, distance_km, fuel_per_100km FROM usage JOIN (SELECT DISTINCT ESN AS name_esn, ENGINE_NAME AS engine_name FROM ({ENGINE_NAMES_SQL})) ON esn = name_esn),
+peers AS (SELECT *, count(*) OVER (PARTITION BY engine_name) AS peers, median(fuel_per_100km) OVER (PARTITION BY engine_name) AS peer_median FROM engines)
+SELECT *, CASE WHEN peer_median <> 0 THEN fuel_per_100km / peer_median END AS ratio FROM peers
+"""

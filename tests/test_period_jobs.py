@@ -1,7 +1,12 @@
+import random
+from statistics import median
+
 import pytest
 
+from fleetlabel.operators.medians import group_medians
+from fleetlabel.operators.ranking import top_k_with_ties
 from fleetlabel.plans import period_jobs as J
-from tests.compare import duck
+from tests.compare import assert_same, duck
 
 EXACT = """
 WITH days AS (SELECT strftime(d, '%Y%m%d') AS day FROM range(DATE '2020-08-18', DATE '2020-09-15', INTERVAL 1 DAY) r(d)),
@@ -29,3 +34,27 @@ def test_days_added_one_by_one_and_twice(spark, odd, tmp_path):
         J.add_active_engines(spark, odd, f"{tmp_path}/parts", part)
     # Merging in another order may move an estimate by rounding, never by an engine counted twice.
     assert all(a[:3] == b[:3] and abs(a[3] - b[3]) <= 1 for a, b in zip(answers(f"{tmp_path}/all"), answers(f"{tmp_path}/parts"), strict=True))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fuel_use_matches_reference_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(J.fuel_use_against_peers(spark, root), root, J.FUEL_USE_AGAINST_PEERS_SQL)
+
+
+def test_medians_of_groups(spark):
+    """Even and odd sizes, single rows, ties, negative values and a gap around the middle."""
+    draw = random.Random(5)
+    groups = {"one": [3.5], "two": [-1.25, 8.0], "gap": [1.0, 1.5, 90.0, 91.0], "ties": [2.0] * 7 + [5.0] * 7,
+              **{f"r{n}": [round(draw.uniform(-4, 4), 1) for _ in range(n)] for n in range(3, 40)}}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    found = {g: (n, m) for g, n, m in group_medians(rows, "g", "v").collect()}
+    assert found == {g: (len(v), median(v)) for g, v in groups.items()}
+
+
+def test_ties_at_the_cut_all_stay(spark):
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([9, 9, 7, 5, 5, 5, 1])], "i int, v long")
+    ranks = lambda k: sorted((r["i"], r["rank"]) for r in top_k_with_ties(rows, "v", k).collect())
+    assert ranks(1) == ranks(2) == [(0, 1), (1, 1)]
+    assert ranks(4) == ranks(6) == [(0, 1), (1, 1), (2, 3), (3, 4), (4, 4), (5, 4)]
+    assert len(ranks(7)) == 7
