@@ -97,3 +97,15 @@ def test_near_copies_of_a_very_long_line(spark):
     docs = [(1, " ".join(words)), (2, " ".join([*words[:500], "other", *words[501:]]))]
     found = repeated_lines(spark, spark.createDataFrame(docs, "doc_id long, text string"), new_run_dir(spark, "test"))
     assert [tuple(r) for r in found.collect()] == [(2, 0, 1, 0)]
+
+
+def test_similar_lines_in_a_crowded_block(spark, monkeypatch):
+    """Similar lines are found although all they share is one run that many other lines have too."""
+    rng = random.Random(11)
+    docs = []
+    for _ in range(40):
+        line = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(30)]
+        docs += [(len(docs), " ".join(line)), (len(docs) + 1, " ".join([*line[:12], "other", *line[13:]]))]
+    monkeypatch.setattr(line_dedup, "blocks", lambda: F.expr("array(1L)"))
+    found = repeated_lines(spark, spark.createDataFrame(docs, "doc_id long, text string"), new_run_dir(spark, "test"))
+    assert {tuple(r) for r in found.collect()} == {(i + 1, 0, i, 0) for i in range(0, len(docs), 2)}
