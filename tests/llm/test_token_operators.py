@@ -59,3 +59,15 @@ def test_digests(docs, texts, expected):
 def test_empty_table(docs):
     assert token_counts.with_token_counts(docs.limit(0), PATH).count() == 0
     assert bpe_codec.encode_texts(docs.limit(0), PATH).count() == 0
+
+
+def test_common_words_are_remembered_among_many_rare_ones():
+    """A word that comes up again and again is encoded once, though rare ones fill the memory many times over."""
+    encoder = bpe_codec.Encoder(token_counts.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), 100_000)
+    encoded = []
+    encode_piece = encoder.encode_piece
+    encoder.encode_piece = lambda piece: encoded.append(piece) or encode_piece(piece)
+    rng = random.Random(6)
+    for _ in range(2_000):
+        encoder.encode("common " + "".join(rng.choices("abcdefgh", k=12)))
+    assert encoded.count(b"common") == 1 and len(encoded) > 2_000
