@@ -12,10 +12,23 @@ from pyspark.sql import functions as F
 
 from fleetlabel.llm import bpe_codec, contamination, exact_dedup, jaccard_join, language_id
 from fleetlabel.llm.corpus_jobs import byte_vocabulary
-from fleetlabel.session import new_run_dir
+from fleetlabel.session import discard_run_dir, new_run_dir
 from fleetlabel.sources.tables import read_table
 
 
+#: Lists of documents to drop are broadcast up to this many; above, the documents are shuffled to meet them.
+BROADCAST_ROWS = 1_000_000
+
+
+def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, work_dir: str) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``dropped``, which is worked out in ``work_dir``; only the list is kept of that folder."""
+    listed = new_run_dir(spark, "dropped_documents")
+    dropped.select("doc_id").distinct().write.parquet(listed)
+    discard_run_dir(spark, work_dir)
+    ids = spark.read.parquet(listed)
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any text in a language: NULL, empty, or without a letter.
 
@@ -34,14 +47,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = jaccard_join.near_duplicates(spark, docs, new_run_dir(spark, "near_duplicates"))
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    work = new_run_dir(spark, "near_duplicates")
+    return _without(spark, docs, jaccard_join.near_duplicates(spark, docs, work).filter("doc_id != component_id"), work)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    found = contamination.find_contaminated(spark, docs, read_table(spark, root, "benchmark"), new_run_dir(spark, "contamination"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    work = new_run_dir(spark, "contamination")
+    return _without(spark, docs, contamination.find_contaminated(spark, docs, read_table(spark, root, "benchmark"), work), work)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from fleetlabel.llm import exact_dedup
 from fleetlabel.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from fleetlabel.llm.fingerprints import decode_sorted, encode_sorted
 from fleetlabel.session import new_run_dir
@@ -49,6 +50,22 @@ def test_dropping_keeps_one_row_per_text(spark):
     assert {r.text or "": r.doc_id for r in found}["again"] == 3000
 
 
+def test_whole_rows_are_not_moved_to_drop_copies(spark, monkeypatch):
+    """The digests of repeated texts come to the rows, however low Spark's own limit for that is."""
+    _, docs = _docs(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lambda: drop_exact_copies(spark, docs, new_run_dir(spark, "test"))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan()
+        kept = sorted(map(str, drop_exact_copies(spark, docs, new_run_dir(spark, "test")).select("text").collect()))
+        monkeypatch.setattr(exact_dedup, "BROADCAST_ROWS", 0)
+        assert "SortMergeJoin" in plan()
+        assert kept == sorted(map(str, drop_exact_copies(spark, docs, new_run_dir(spark, "test")).select("text").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_table(spark):
     _, docs = _docs(spark)
     assert find_exact_copies(spark, docs.limit(0), new_run_dir(spark, "test")).count() == 0
