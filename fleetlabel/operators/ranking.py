@@ -25,7 +25,8 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
 
     Only the k highest distinct values and their row counts are ranked in one task; the rows
     then find their value's rank by a broadcast join, however many of them tie."""
-    highest = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).orderBy(F.col(value).desc()).limit(k)
+    place = F.rank().over(Window.orderBy(F.col(value).desc()))
+    highest = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_place", place).where(F.col("_place") <= k)
     before = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = highest.select(value, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("int").alias(rank_col)).where(F.col(rank_col) <= k)
     return df.join(F.broadcast(ranks), value).select(*df.columns, rank_col)
