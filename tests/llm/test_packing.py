@@ -93,3 +93,18 @@ def test_pieces_of_documents(spark, copies):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), new_run_dir(spark, "test")).collect() == []
+
+
+def test_words_share_their_stems():
+    """Forms of a word that differ in capitals and marks are encoded once, and all words as the library does."""
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library = encoder.tokenizer
+    rng = random.Random(4)
+    # Made up: plain words, and characters that change when they are normalised or split.
+    texts = ["Word word, WORD! Über über; été.", *("".join(rng.choices("aAbrétßÀ.,!?'<|>1 \ńµİΣς-", k=12)) for _ in range(3000))]
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder.tokenizer = None  # plain words need the model alone
+    assert np.frombuffer(encoder.encode(texts[0]), "<u4").tolist() == expected[0]
+    assert "word" in encoder.stems and "WORD!" not in encoder.stems
+    encoder.tokenizer = library
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == expected
