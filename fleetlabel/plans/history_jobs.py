@@ -24,6 +24,12 @@ FOLDER = ("folder_provider", "folder_day")
 _LOAD = "number long, load string, folder_provider string, folder_day string"
 
 
+def gather_other_days(rows: DataFrame) -> DataFrame:
+    """Bring heartbeats of one ``report_date`` together, except those of their folder's own day: its files hold them together already."""
+    own_day = F.col("report_date").eqNullSafe(F.col("folder_day"))
+    return rows.filter(own_day).unionByName(rows.filter(~own_day).hint("rebalance", F.col("report_date")))
+
+
 def load_folders(spark: SparkSession, delivered: str, history: str, folders: Sequence[tuple[str, str]] | None = None, fmt: str = "orc") -> DataFrame:
     """Load provider folders ``<provider>/<yyyyMMdd>`` below ``delivered`` into the table at ``history`` and return the whole table.
 
@@ -37,9 +43,8 @@ def load_folders(spark: SparkSession, delivered: str, history: str, folders: Seq
     if not folders:
         raise FileNotFoundError(f"no folders <provider>/<yyyyMMdd> to load below {delivered}")
     load = uuid.uuid4().hex
-    (scan_folders(spark, delivered, folders, fmt, HEARTBEAT_SCHEMA)
-     .withColumns({"report_date": report_date(F.col("h6")), "load": F.lit(load)}).hint("rebalance", F.col("report_date"))
-     .write.mode("append").partitionBy("report_date", "load").parquet(f"{history}/rows"))
+    rows = scan_folders(spark, delivered, folders, fmt, HEARTBEAT_SCHEMA).withColumns({"report_date": report_date(F.col("h6")), "load": F.lit(load)})
+    gather_other_days(rows).write.mode("append").partitionBy("report_date", "load").parquet(f"{history}/rows")
     number = max((r["number"] for r in read_log(spark, f"{history}/loads", _LOAD)), default=0) + 1
     append_log(spark, f"{history}/loads", _LOAD, [(number, load, *folder) for folder in folders])
     return read_history(spark, history)

@@ -97,3 +97,13 @@ def test_labels_from_folders_equal_labels_from_the_table(spark, sf001, tmp_path)
     for provider in P.PROVIDERS:
         deliver(spark, raw, str(tmp_path), provider, DAY)
     assert spark_rows(P.label_delivered_day(spark, sf001, str(tmp_path))) == spark_rows(P.run_daily_labels(spark, sf001, as_of="2020-08-26"))
+
+
+def test_only_heartbeats_of_other_days_are_moved(spark):
+    """Heartbeats of their folder's own day stay in the task that read them; none is lost."""
+    dates = ["20200825", "20200825", "20200825", "20200824", None]
+    rows = spark.range(0, 500, 1, 5).select("id", F.lit("20200825").alias("folder_day"), F.element_at(F.array(*map(F.lit, dates)), (F.col("id") % 5 + 1).cast("int")).alias("report_date"))
+    placed = H.gather_other_days(rows.withColumn("read_by", F.spark_partition_id())).withColumn("written_by", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in placed) == list(range(500))
+    assert all(r.read_by == r.written_by for r in placed if r.report_date == r.folder_day)
+    assert len({r.written_by for r in placed if r.report_date == "20200824"}) == 1
