@@ -109,3 +109,13 @@ def test_similar_lines_in_a_crowded_block(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "blocks", lambda: F.expr("array(1L)"))
     found = repeated_lines(spark, spark.createDataFrame(docs, "doc_id long, text string"), new_run_dir(spark, "test"))
     assert {tuple(r) for r in found.collect()} == {(i + 1, 0, i, 0) for i in range(0, len(docs), 2)}
+
+
+def test_large_tables_are_freed(spark):
+    """What the result does not need is gone from the work folder before the result is read."""
+    work = new_run_dir(spark, "test")
+    found = repeated_lines(spark, spark.createDataFrame([(1, "one line of text that comes twice"), (2, "one line of text that comes twice")], "doc_id long, text string"), work)
+    kept = spark._jvm.org.apache.hadoop.fs.Path(work)
+    names = {f.getPath().getName() for f in kept.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(kept)}
+    assert "places" in names and not names & {"lines", "texts"}
+    assert [tuple(r) for r in found.collect()] == [(2, 0, 1, 0)]
