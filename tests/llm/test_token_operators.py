@@ -1,13 +1,17 @@
 """Token counts and the BPE codec agree with the tokenizers library."""
 
+import gc
 import hashlib
+import itertools
 import os
 import random
+import weakref
 
 import pytest
 from tokenizers import Tokenizer
 
 from fleetlabel.llm import bpe_codec, token_counts
+from fleetlabel.llm.corpus_jobs import CODEC_BYTES
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -71,3 +75,29 @@ def test_common_words_are_remembered_among_many_rare_ones():
     for _ in range(2_000):
         encoder.encode("common " + "".join(rng.choices("abcdefgh", k=12)))
     assert encoded.count(b"common") == 1 and len(encoded) > 2_000
+
+
+def test_a_large_vocabulary_of_words_is_encoded_once():
+    """With the memory that round trips get, 100,000 made-up words that keep coming back are encoded once each."""
+    encoder = bpe_codec.Encoder(bpe_codec.load_vocabulary(PATH), CODEC_BYTES)
+    encoded = []
+    encode_piece = encoder.encode_piece
+    encoder.encode_piece = lambda piece: encoded.append(piece) or encode_piece(piece)
+    words = [f" {''.join(w)}" for w in itertools.islice(itertools.product("kateri", repeat=7), 100_000)]
+    for _ in range(3):
+        for start in range(0, len(words), 1_000):
+            encoder.encode("".join(words[start:start + 1_000]))
+    assert len(encoded) == len(words)
+
+
+def test_an_unused_encoder_is_freed_at_once():
+    """Workers make their next model only after the last one has gone, without waiting for a garbage collection."""
+    encoder = bpe_codec.Encoder(bpe_codec.load_vocabulary(PATH))
+    encoder.encode("some words")
+    gone = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
