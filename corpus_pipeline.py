@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlabel.llm import bpe_codec, contamination, exact_dedup, jaccard_join, language_id
 from fleetlabel.llm.corpus_jobs import byte_vocabulary
-from fleetlabel.session import discard_run_dir, new_run_dir
+from fleetlabel.session import bound_python_batches, discard_run_dir, new_run_dir
 from fleetlabel.sources.tables import read_table
 
 
@@ -33,6 +33,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
     """Drop documents without any text in a language: NULL, empty, or without a letter.
 
     Where no document is labelled there is no model to ask, and every text with a letter stays."""
+    bound_python_batches(spark)
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -59,6 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The token ids of every document: ``doc_id``, ``token_ids``."""
+    bound_python_batches(spark)
     return bpe_codec.encode_texts(docs, byte_vocabulary())
 
 

@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetlabel.session import BATCH_BYTES, bound_python_batches
 
 
 @pytest.mark.parametrize("lang", [None, "aa"])
@@ -15,6 +18,21 @@ def test_labels_do_not_decide_what_stays(spark, lang):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
 
 
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    """40 MB of made-up text in one partition; Spark alone would send all of it as one batch."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    docs = spark.range(0, 4_000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("kato rimu "), 1_000).alias("text"), F.lit("aa").alias("lang"))
+    corpus_pipeline.keep_known_language(spark, docs, "")
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches)
+    found = [r.n for r in docs.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) <= 1.1 * BATCH_BYTES
+    spark.conf.set(limit, 1_000_000)
+    bound_python_batches(spark)
+    assert spark.conf.get(limit).startswith("1000000")  # the user's own limit is kept
+    spark.conf.unset(limit)
+
+
 def test_whole_pipeline(spark, tmp_path):
     """Made-up documents: a copy, a near copy, a benchmark passage and a text without letters go; the others stay."""
     rng = random.Random(14)
